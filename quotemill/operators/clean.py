@@ -158,3 +158,28 @@ def dedup(df: DataFrame, keys: list[str], values: list[str] = QUOTE_VALUE_COLUMN
     other = [c for c in df.columns if c not in keys and c not in values and c != "row_idx"]
     aggs = [F.min("row_idx").alias("row_idx")] + [F.first(c).alias(c) for c in other]
     return df.groupBy(*keys, *values).agg(*aggs)
+
+
+def dedup_array(items: Column, key_fields: list[str], order_field: str = "row_idx") -> Column:
+    """Array form of ``dedup`` for rows that already sit in one array (one page's table).
+
+    Sorts by (key, order), keeps each key's first element, then restores
+    the original order: O(n log n) per table and no shuffle.
+    """
+    from quotemill.functions.text import let
+
+    keyed = F.transform(
+        items,
+        lambda x: F.struct(
+            F.struct(*[x[k].alias(k) for k in key_fields]).alias("k"),
+            x[order_field].alias("o"),
+            x.alias("v"),
+        ),
+    )
+
+    def first_of_key(s: Column) -> Column:
+        kept = F.filter(s, lambda x, i: (i == 0) | ~x["k"].eqNullSafe(F.get(s, i - 1)["k"]))
+        back = F.array_sort(F.transform(kept, lambda x: F.struct(x["o"].alias("o"), x["v"].alias("v"))))
+        return F.transform(back, lambda x: x["v"])
+
+    return let(F.array_sort(keyed), first_of_key)

@@ -33,6 +33,7 @@ def scan(pages: DataFrame) -> DataFrame:
 
 def parsed_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
     """All pages with their tables; error responses are not parsed and have no tables."""
+    pages = pages.withColumn("no_body", F.coalesce(F.col("html") == "", F.lit(True)))
     cols = [c for c in pages.columns]
     gated = pages.select(
         *[
@@ -66,12 +67,21 @@ def _empty(type_name: str) -> Column:
 
 PACKAGE_FIELDS = [
     "n_tables", "chosen", "rows", "header_texts", "width", "headers", "names", "roles",
-    "data_rows", "watch_rows", "passed", "has_commodity",
+    "data_rows", "watch_rows", "passed", "has_commodity", "quotes",
 ]
 
+QUOTE_VALUES = ["commodity", "price", "change", "timestamp", "extras"]
+
 
 def package_pages(parsed: DataFrame, watch: list[str], score_terms: list[str] = DEFAULT_TERMS) -> DataFrame:
-    """One row per page with the package choice, its reconciled table and validation.
+    """One row per page with the package choice, its reconciled table and validation."""
+    return parsed.withColumn("p", package_struct(watch, score_terms)).select(
+        *[c for c in parsed.columns if c != "tables"], *_page_fields(PACKAGE_FIELDS)
+    )
+
+
+def package_struct(watch: list[str], score_terms: list[str] = DEFAULT_TERMS) -> Column:
+    """Per-page package result as one struct over the page's ``tables`` column.
 
     Adds: n_tables, chosen (struct table_idx, score), rows (data-row cells),
     header_texts, width, headers, names, roles, data_rows, watch_rows,
@@ -102,10 +112,7 @@ def package_pages(parsed: DataFrame, watch: list[str], score_terms: list[str] =
             ),
         )
 
-    p = let(best_score(scored_tables(tables, score_terms)), with_table)
-    return parsed.withColumn("p", p).select(
-        *[c for c in parsed.columns if c != "tables"], *_page_fields(PACKAGE_FIELDS)
-    )
+    return let(best_score(scored_tables(tables, score_terms)), with_table)
 
 
 def _package_fields(chosen, t, width, headers, names, roles, watch) -> Column:
@@ -127,7 +134,43 @@ def _package_fields(chosen, t, width, headers, names, roles, watch) -> Column:
         hits.alias("watch_rows"),
         passed.alias("passed"),
         F.exists(rows, lambda r: clean.cell_at(r, cpos).isNotNull()).alias("has_commodity"),
+        F.when(passed, package_rows(rows, names, roles)).otherwise(_empty(QUOTE_ARRAY)).alias("quotes"),
+    )
+
+
+QUOTE_ARRAY = (
+    "array<struct<row_idx:int,commodity:string,price:double,change:double,"
+    "timestamp:timestamp_ntz,extras:array<struct<name:string,value:string>>>>"
+)
+
+
+def _typed_row(i: Column, q: dict[str, Column]) -> Column:
+    return F.struct(
+        i.cast("int").alias("row_idx"),
+        q["commodity"].alias("commodity"),
+        q["price"].alias("price"),
+        q["change"].alias("change"),
+        clean.whole_second(F.col("fetched_at")).alias("timestamp"),
+        q["extras"].alias("extras"),
+    )
+
+
+def package_rows(rows: Column, names: Column, roles: Column) -> Column:
+    """Cleaned, de-duplicated quote rows of one table by the package rules."""
+    typed = F.transform(rows, lambda cells, i: _typed_row(i, clean.package_quote(cells, names, roles)))
+    kept = F.filter(typed, lambda r: r["commodity"].isNotNull())
+    return clean.dedup_array(kept, QUOTE_VALUES)
+
+
+def script_rows(rows: Column, header_texts: Column, names: Column, roles: Column) -> Column:
+    """Cleaned, de-duplicated quote rows of one table by the script rules."""
+    typed = F.transform(
+        rows,
+        lambda cells, i: _typed_row(
+            i, clean.script_quote(clean.fill_zero(hdr.pad(cells, F.size(header_texts))), names, roles)
+        ),
     )
+    return clean.dedup_array(typed, QUOTE_VALUES)
 
 
 def package_status(frame: Column | None = None) -> Column:
@@ -162,24 +205,15 @@ def status_message(status: Column) -> Column:
     return expr.otherwise(out)
 
 
+def explode_quotes(frame: DataFrame) -> DataFrame:
+    """One row per quote of each page's ``quotes`` array; page copies count once."""
+    rows = frame.select("page_id", "url", F.explode("quotes").alias("q")).select("page_id", "url", "q.*")
+    return rows.dropDuplicates(["page_id", "row_idx"]).select(*QUOTE_COLUMNS)
+
+
 def package_quotes(frame: DataFrame) -> DataFrame:
     """Cleaned quote rows of the pages that pass validation (package rules)."""
-    rows = frame.select(
-        "page_id", "url", "fetched_at", "names", "roles",
-        F.posexplode(F.when(F.col("passed"), F.col("rows"))).alias("row_idx", "cells"),
-    )
-    q = clean.package_quote(F.col("cells"), F.col("names"), F.col("roles"))
-    typed = rows.select(
-        "page_id",
-        "url",
-        F.col("row_idx").cast("int").alias("row_idx"),
-        q["commodity"].alias("commodity"),
-        q["price"].alias("price"),
-        q["change"].alias("change"),
-        clean.whole_second("fetched_at").alias("timestamp"),
-        q["extras"].alias("extras"),
-    ).where(F.col("commodity").isNotNull())
-    return clean.dedup(typed, ["page_id", "url"]).select(*QUOTE_COLUMNS)
+    return explode_quotes(frame)
 
 
 def ingest(pages: DataFrame, watch: list[str]) -> DataFrame:
@@ -187,11 +221,20 @@ def ingest(pages: DataFrame, watch: list[str]) -> DataFrame:
     return package_quotes(package_pages(parsed_pages(pages), watch))
 
 
-SCRIPT_FIELDS = ["n_tables", "chosen", "rows", "header_texts", "width", "script_ok", "names", "roles"]
+SCRIPT_FIELDS = [
+    "n_tables", "chosen", "rows", "header_texts", "width", "script_ok", "names", "roles", "quotes",
+]
 
 
 def script_pages(parsed: DataFrame, terms: list[str] = DEFAULT_TERMS) -> DataFrame:
-    """One row per page with the script choice and its table.
+    """One row per page with the script choice and its table."""
+    return parsed.withColumn("p", script_struct(terms)).select(
+        *[c for c in parsed.columns if c != "tables"], *_page_fields(SCRIPT_FIELDS)
+    )
+
+
+def script_struct(terms: list[str] = DEFAULT_TERMS) -> Column:
+    """Per-page script result as one struct over the page's ``tables`` column.
 
     Adds: n_tables, chosen (struct table_idx, rule), rows, header_texts,
     width (widest data row), script_ok, names, roles.
@@ -207,51 +250,38 @@ def script_pages(parsed: DataFrame, terms: list[str] = DEFAULT_TERMS) -> DataFra
             ),
             lambda t: let(
                 hdr.script_names(t["header_texts"]),
-                lambda names: _script_fields(chosen, t, names),
+                lambda names: let(
+                    hdr.script_roles(names), lambda roles: _script_fields(chosen, t, names, roles)
+                ),
             ),
         )
 
-    p = let(header_fallback(tables, terms), with_table)
-    return parsed.withColumn("p", p).select(
-        *[c for c in parsed.columns if c != "tables"], *_page_fields(SCRIPT_FIELDS)
-    )
+    return let(header_fallback(tables, terms), with_table)
 
 
-def _script_fields(chosen, t, names) -> Column:
+def _script_fields(chosen, t, names, roles) -> Column:
     rows = t["rows"]
     width = F.aggregate(rows, F.lit(0), lambda acc, r: F.greatest(acc, F.size(r)))
+    script_ok = (F.size(rows) == 0) | (width == F.size(t["header_texts"]))
+    ok = chosen["table_idx"].isNotNull() & script_ok & roles["commodity_pos"].isNotNull()
     return F.struct(
         F.size(F.col("tables")).alias("n_tables"),
         chosen.alias("chosen"),
         rows.alias("rows"),
         t["header_texts"].alias("header_texts"),
         width.alias("width"),
-        ((F.size(rows) == 0) | (width == F.size(t["header_texts"]))).alias("script_ok"),
+        script_ok.alias("script_ok"),
         names.alias("names"),
-        hdr.script_roles(names).alias("roles"),
+        roles.alias("roles"),
+        F.when(ok, script_rows(rows, t["header_texts"], names, roles))
+        .otherwise(_empty(QUOTE_ARRAY))
+        .alias("quotes"),
     )
 
 
 def script_quotes(frame: DataFrame) -> DataFrame:
     """Cleaned quote rows of the script choice (no validation)."""
-    ok = F.col("chosen.table_idx").isNotNull() & F.col("script_ok") & F.col("roles.commodity_pos").isNotNull()
-    rows = frame.select(
-        "page_id", "url", "fetched_at", "names", "roles", "header_texts",
-        F.posexplode(F.when(ok, F.col("rows"))).alias("row_idx", "cells"),
-    )
-    filled = clean.fill_zero(hdr.pad(F.col("cells"), F.size("header_texts")))
-    q = clean.script_quote(filled, F.col("names"), F.col("roles"))
-    typed = rows.select(
-        "page_id",
-        "url",
-        F.col("row_idx").cast("int").alias("row_idx"),
-        q["commodity"].alias("commodity"),
-        q["price"].alias("price"),
-        q["change"].alias("change"),
-        clean.whole_second("fetched_at").alias("timestamp"),
-        q["extras"].alias("extras"),
-    )
-    return clean.dedup(typed, ["page_id", "url"]).select(*QUOTE_COLUMNS)
+    return explode_quotes(frame)
 
 
 def ingest_script(pages: DataFrame, terms: list[str] = DEFAULT_TERMS) -> DataFrame:
