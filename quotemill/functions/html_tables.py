@@ -187,3 +187,43 @@ def extract_tables(html: str | None) -> list[dict]:
             }
         )
     return out
+
+
+def arrow_tables_type():
+    """Arrow type of the ``tables`` column: list<struct<table_idx, heading, header_texts, rows>>."""
+    import pyarrow as pa
+
+    row = pa.struct(
+        [
+            pa.field("cells", pa.list_(pa.string())),
+            pa.field("markup", pa.string()),
+            pa.field("sym", pa.string()),
+        ]
+    )
+    table = pa.struct(
+        [
+            pa.field("table_idx", pa.int32()),
+            pa.field("heading", pa.string()),
+            pa.field("header_texts", pa.list_(pa.string())),
+            pa.field("rows", pa.list_(row)),
+        ]
+    )
+    return pa.list_(table)
+
+
+def parse_batches(batches, html_index: int, keep: list[int], names: list[str], chunk: int):
+    """Arrow batches of pages in, batches of the kept columns plus ``tables`` out.
+
+    Batches are cut into chunks of ``chunk`` pages so a worker never holds
+    more than that many parsed pages at once.
+    """
+    import pyarrow as pa
+
+    tables_type = arrow_tables_type()
+    for batch in batches:
+        for start in range(0, batch.num_rows, chunk):
+            part = batch.slice(start, chunk)
+            html = part.column(html_index).to_pylist()
+            parsed = pa.array([extract_tables(h) for h in html], type=tables_type)
+            cols = [part.column(i) for i in keep]
+            yield pa.RecordBatch.from_arrays(cols + [parsed], names=names + ["tables"])

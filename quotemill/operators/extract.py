@@ -64,27 +64,6 @@ def _ship_parser_by_value() -> None:
     _registered = True
 
 
-def _arrow_tables_type():
-    import pyarrow as pa
-
-    row = pa.struct(
-        [
-            pa.field("cells", pa.list_(pa.string())),
-            pa.field("markup", pa.string()),
-            pa.field("sym", pa.string()),
-        ]
-    )
-    table = pa.struct(
-        [
-            pa.field("table_idx", pa.int32()),
-            pa.field("heading", pa.string()),
-            pa.field("header_texts", pa.list_(pa.string())),
-            pa.field("rows", pa.list_(row)),
-        ]
-    )
-    return pa.list_(table)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give a tiny, unsplittable input at least one partition per core before parsing.
 
@@ -104,26 +83,19 @@ def parse_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
     carries page bodies through a shuffle.
     """
     _ship_parser_by_value()
-    extract = _html.extract_tables
     pages = spread(pages)
     blank = pages.withColumn("blank", F.coalesce(strip("html") == "", F.lit(True)))
     in_names = blank.columns
     out_fields = [f for f in blank.schema.fields if keep_html or f.name != "html"]
     out_schema = T.StructType(out_fields + [T.StructField("tables", TABLES_TYPE)])
     keep = [f.name for f in out_fields]
+    keep_idx = [in_names.index(n) for n in keep]
+    html_idx = in_names.index("html")
     chunk = PARSE_CHUNK_ROWS
+    parser = _html
 
     def run(batches):
-        import pyarrow as pa
-
-        tables_type = _arrow_tables_type()
-        for batch in batches:
-            for start in range(0, batch.num_rows, chunk):
-                part = batch.slice(start, chunk)
-                html = part.column(in_names.index("html")).to_pylist()
-                parsed = pa.array([extract(h) for h in html], type=tables_type)
-                cols = [part.column(in_names.index(n)) for n in keep]
-                yield pa.RecordBatch.from_arrays(cols + [parsed], names=keep + ["tables"])
+        return parser.parse_batches(batches, html_idx, keep_idx, keep, chunk)
 
     return blank.mapInArrow(run, out_schema)
 
