@@ -388,3 +388,47 @@ def ingest_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     q = ingest_rows(spark, data_dir)
     return snapshot_statistics(q, ["page_id", "url", "timestamp"])
+
+
+# -- label identities and table sectors -----------------------------------------
+
+
+def _named_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """url, page_id, table_idx, heading, sym and the script-rule commodity name of every data row."""
+    from quotemill.operators.extract import data_rows_with_sym
+
+    parsed = snap.parsed_pages(pages_of(spark, data_dir))
+    t = parsed.select("url", "page_id", F.explode("tables").alias("t")).select("url", "page_id", "t.*")
+    t = t.withColumn("cpos", hdr.script_roles(hdr.script_names(F.col("header_texts")))["commodity_pos"])
+    rows = t.select("url", "page_id", "table_idx", "heading", "cpos", F.explode(data_rows_with_sym(F.col("rows"))).alias("r"))
+    return rows.select(
+        "url", "page_id", "table_idx", "heading", F.col("r.sym").alias("sym"),
+        name_key(clean.cell_at(F.col("r.cells"), F.col("cpos"))).alias("name_key"),
+    )
+
+
+def commodity_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label variants linked by a shared (url, data-sym) form one identity: the smallest name."""
+    from quotemill.operators.identity import components
+
+    rows = _named_rows(spark, data_dir)
+    usable = F.col("sym").isNotNull() & F.col("name_key").isNotNull() & (F.col("name_key") != "") & ~F.col(
+        "name_key"
+    ).rlike("^[0-9]+$")
+    edges = rows.where(usable).select(F.col("name_key").alias("node"), F.concat_ws("\u0001", "url", "sym").alias("grp"))
+    comp = components(edges)
+    members = comp.groupBy("label").agg(F.count(F.lit(1)).alias("members"))
+    return comp.join(members, "label").select(
+        F.col("node").alias("name_key"), F.col("label").alias("identity"), "members"
+    )
+
+
+def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector of every table: learned from tables under a sector heading, applied to all."""
+    from quotemill.operators.sectors import train_and_label
+
+    rows = _named_rows(spark, data_dir)
+    tables = rows.groupBy("page_id", "table_idx").agg(
+        F.first("heading").alias("heading"), F.collect_list("name_key").alias("names")
+    )
+    return train_and_label(tables)
