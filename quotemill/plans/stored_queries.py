@@ -299,3 +299,12 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     return out.select(
         "name_key", "unit", "n", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90"), F.col("p")[2].alias("p99")
     )
+
+
+def report_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots the package dashboard cannot show: no rows left after dropping null commodities."""
+    q = stored_of(spark, data_dir)
+    per = q.groupBy("snapshot_id").agg(F.count_if(F.col("commodity").isNotNull()).alias("kept"))
+    return per.where(F.col("kept") == 0).select(
+        "snapshot_id", F.lit("empty").alias("status"), F.lit("no rows left after cleaning").alias("message")
+    )
