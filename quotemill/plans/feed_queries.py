@@ -268,3 +268,10 @@ def heavy_commodities(spark: SparkSession, data_dir: str, share: float = HEAVY_S
     total = r.count()
     out = counts.where(F.col("n") >= F.lit(share * total)).select("name_key", F.col("n").cast("double").alias("rows_est"))
     return out
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) --------------
+
+HEADER_VARIANTS_SQL = """WITH t AS (SELECT DISTINCT capture_id, table_idx, source, headers FROM feed_rows)
+    SELECT headers, count(*) AS tables, count(DISTINCT capture_id) AS captures,
+        count(DISTINCT source) AS sources FROM t GROUP BY headers"""

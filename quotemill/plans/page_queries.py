@@ -432,3 +432,25 @@ def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         F.first("heading").alias("heading"), F.collect_list("name_key").alias("names")
     )
     return train_and_label(tables)
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) --------------
+
+PAGE_SCAN_SQL = """SELECT DISTINCT * FROM quote_pages
+    WHERE http_status IS NULL OR http_status NOT BETWEEN 400 AND 599"""
+
+STAMP_CAPTURE_TIME_SQL = """SELECT DISTINCT page_id, date_trunc('second', fetched_at) AS timestamp
+    FROM quote_pages WHERE http_status IS NULL OR http_status NOT BETWEEN 400 AND 599"""
+
+LATE_PAGES_SQL = """WITH p AS (SELECT DISTINCT page_id, url, fetched_at FROM quote_pages),
+    w AS (SELECT *, max(fetched_at) OVER (PARTITION BY url ORDER BY page_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lead_fetched_at FROM p)
+    SELECT page_id, url, fetched_at, lead_fetched_at,
+        (epoch_us(lead_fetched_at) - epoch_us(fetched_at)) / 1e6 AS lateness_seconds
+    FROM w WHERE lead_fetched_at > fetched_at"""
+
+DUPLICATE_PAGES_SQL = """WITH p AS (SELECT DISTINCT page_id, url, fetched_at, html FROM quote_pages
+        WHERE html IS NOT NULL AND html <> '')
+    SELECT url, min(page_id) AS first_page_id, list_sort(list(page_id)) AS page_ids, count(*) AS copies,
+        min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+    FROM p GROUP BY url, html HAVING count(*) >= 2"""

@@ -179,7 +179,9 @@ def price_jumps(spark: SparkSession, data_dir: str, threshold: float = JUMP_THRE
 
 def latest_quote_per_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
     q = valid_points(spark, data_dir)
-    best = F.max(F.struct("timestamp", "snapshot_id", "price", "source", "change")).alias("b")
+    # Rows tied on (timestamp, snapshot_id, price) fall back to the larger known change.
+    tie = F.coalesce(F.col("change"), F.lit(float("-inf"))).alias("tie")
+    best = F.max(F.struct("timestamp", "snapshot_id", "price", tie, "source", "change")).alias("b")
     out = q.groupBy("name_key", "unit").agg(best, F.count_distinct("source").alias("sources"))
     return out.select(
         "name_key", "unit", "b.source", "b.snapshot_id", "b.timestamp", "b.price", "b.change", "sources"
@@ -308,3 +310,110 @@ def report_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.where(F.col("kept") == 0).select(
         "snapshot_id", F.lit("empty").alias("status"), F.lit("no rows left after cleaning").alias("message")
     )
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) --------------
+#
+# The same results stated in SQL, used by the tests to check the Spark
+# plans.  NaN prices and changes are read as NULL first, as the readers do.
+
+_STORED = """(SELECT * REPLACE (
+        CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+        CASE WHEN isnan(change) THEN NULL ELSE change END AS change)
+    FROM stored_quotes)"""
+
+_NAME = r"lower(regexp_replace(regexp_extract(commodity, '^([^\r\n]*)', 1), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))"
+_UNIT = (
+    r"nullif(regexp_replace(regexp_extract(commodity, '(?s)[\s\p{Z}]*[\r\n][\s\p{Z}]*(.*)$', 1),"
+    r" '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '')"
+)
+
+QUOTE_COUNT_SQL = f"SELECT snapshot_id, count(*) AS total_commodities FROM {_STORED} GROUP BY 1"
+
+PRICE_STATS_SQL = f"""SELECT snapshot_id, avg(price) AS average_price, max(price) AS max_price,
+    min(price) AS min_price FROM {_STORED} GROUP BY 1"""
+
+MOVER_COUNTS_SQL = f"""SELECT snapshot_id, count(*) FILTER (WHERE change > 0) AS positive_changes,
+    count(*) FILTER (WHERE change < 0) AS negative_changes FROM {_STORED} GROUP BY 1"""
+
+SNAPSHOT_STATISTICS_SQL = f"""SELECT snapshot_id, count(*) AS total_commodities, avg(price) AS average_price,
+    max(price) AS max_price, min(price) AS min_price,
+    count(*) FILTER (WHERE change > 0) AS positive_changes,
+    count(*) FILTER (WHERE change < 0) AS negative_changes
+    FROM {_STORED} GROUP BY 1"""
+
+UNIT_STATISTICS_SQL = f"""SELECT snapshot_id, {_UNIT} AS unit, count(*) AS total_commodities,
+    avg(price) AS average_price, max(price) AS max_price, min(price) AS min_price,
+    count(*) FILTER (WHERE change > 0) AS positive_changes,
+    count(*) FILTER (WHERE change < 0) AS negative_changes
+    FROM {_STORED} GROUP BY 1, 2"""
+
+INVALID_PRICE_COUNT_SQL = f"""SELECT snapshot_id,
+    count(*) FILTER (WHERE price IS NULL OR price <= 0) AS invalid_prices FROM {_STORED} GROUP BY 1"""
+
+_AGRI = r"(SELECT DISTINCT lower(regexp_replace(term, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS t FROM watch_terms WHERE list_name = 'agri')"
+
+WATCHLIST_COUNT_SQL = f"""SELECT snapshot_id,
+    count(*) FILTER (WHERE {_NAME} IN {_AGRI}) AS watch_rows,
+    count(*) FILTER (WHERE lower(commodity) IN {_AGRI}) AS watch_rows_label,
+    count(*) FILTER (WHERE {_NAME} IN {_AGRI}) < 1 AS low
+    FROM {_STORED} GROUP BY 1"""
+
+WATCHLIST_FILTER_SQL = f"""SELECT snapshot_id, source, commodity, price, change, timestamp
+    FROM {_STORED} WHERE commodity IS NOT NULL AND {_NAME} IN {_AGRI}"""
+
+SPLIT_LABEL_SQL = f"""SELECT DISTINCT commodity,
+    regexp_replace(regexp_extract(commodity, '^([^\\r\\n]*)', 1), '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') AS name,
+    {_UNIT} AS unit
+    FROM stored_quotes WHERE commodity IS NOT NULL"""
+
+_VALID = f"""(SELECT DISTINCT * FROM {_STORED}) AS v
+    WHERE commodity IS NOT NULL AND timestamp IS NOT NULL AND price > 0"""
+
+DAILY_PRICE_BARS_SQL = f"""SELECT source, {_NAME} AS name_key, {_UNIT} AS unit, CAST(timestamp AS DATE) AS day,
+    arg_min(price, (timestamp, snapshot_id, price)) AS open, max(price) AS high, min(price) AS low,
+    arg_max(price, (timestamp, snapshot_id, price)) AS close, count(*) AS quotes
+    FROM {_VALID} GROUP BY 1, 2, 3, 4"""
+
+LATEST_QUOTE_PER_COMMODITY_SQL = f"""SELECT {_NAME} AS name_key, {_UNIT} AS unit,
+    arg_max(source, (timestamp, snapshot_id, price, coalesce(change, '-infinity'::DOUBLE))) AS source,
+    arg_max(snapshot_id, (timestamp, snapshot_id, price)) AS snapshot_id,
+    max(timestamp) AS timestamp,
+    arg_max(price, (timestamp, snapshot_id, price)) AS price,
+    arg_max({{'c': change}}, (timestamp, snapshot_id, price, coalesce(change, '-infinity'::DOUBLE))).c AS change,
+    count(DISTINCT source) AS sources
+    FROM {_VALID} GROUP BY 1, 2"""
+
+PRICE_HISTORY_SQL = f"""WITH p AS (
+    SELECT source, {_NAME} AS name_key, {_UNIT} AS unit, timestamp,
+        arg_max(price, (snapshot_id, price)) AS price
+    FROM {_VALID} GROUP BY 1, 2, 3, 4)
+    SELECT *, lag(price) OVER (PARTITION BY source, name_key, unit ORDER BY timestamp) AS prev_price,
+        price / lag(price) OVER (PARTITION BY source, name_key, unit ORDER BY timestamp) - 1 AS pct_from_prev
+    FROM p"""
+
+TOP_MOVERS_SQL = f"""WITH q AS (
+    SELECT DISTINCT * FROM {_STORED} AS s WHERE commodity IS NOT NULL AND change IS NOT NULL AND change <> 0),
+    r AS (SELECT snapshot_id, CASE WHEN change > 0 THEN 'gainer' ELSE 'loser' END AS side,
+        rank() OVER (PARTITION BY snapshot_id, change > 0
+            ORDER BY CASE WHEN change > 0 THEN -change ELSE change END, commodity COLLATE "C") AS rank,
+        commodity, change, price FROM q)
+    SELECT * FROM r WHERE rank <= 5"""
+
+DESCRIBE_COLUMNS_SQL = f"""SELECT snapshot_id, 'price' AS "column", count(price) AS count, avg(price) AS mean,
+        CASE WHEN count(price) >= 2 THEN stddev_samp(price) END AS std, min(price) AS min,
+        quantile_cont(price, 0.25) AS p25, quantile_cont(price, 0.5) AS p50,
+        quantile_cont(price, 0.75) AS p75, max(price) AS max
+    FROM {_STORED} GROUP BY 1
+    UNION ALL
+    SELECT snapshot_id, 'change', count(change), avg(change),
+        CASE WHEN count(change) >= 2 THEN stddev_samp(change) END, min(change),
+        quantile_cont(change, 0.25), quantile_cont(change, 0.5), quantile_cont(change, 0.75), max(change)
+    FROM {_STORED} GROUP BY 1"""
+
+WATCHLIST_COVERAGE_SQL = rf"""WITH k AS (
+        SELECT DISTINCT {_NAME} AS key, snapshot_id, source FROM {_STORED} WHERE commodity IS NOT NULL)
+    SELECT w.term_id, w.list_name, w.term, count(DISTINCT k.snapshot_id) AS snapshots,
+        count(DISTINCT k.source) AS sources
+    FROM watch_terms w LEFT JOIN k ON k.key = lower(regexp_replace(w.term, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'))
+    GROUP BY 1, 2, 3"""
