@@ -62,6 +62,19 @@ def _page_fields(names: list[str]) -> list[Column]:
     return [F.col("p")[n].alias(n) for n in names]
 
 
+def with_page_struct(parsed: DataFrame, p: Column, names: list[str]) -> DataFrame:
+    """Attach the per-page struct ``p`` and spread its fields, dropping ``tables``.
+
+    ``p`` is produced by a one-row explode: filters later placed on its
+    fields (by callers, or inferred by Spark for an explode of ``quotes``)
+    cannot be pushed below a generator, so the per-page expression is
+    evaluated exactly once per page.
+    """
+    keep = [c for c in parsed.columns if c != "tables"]
+    one = parsed.select(*keep, F.explode(F.array(p)).alias("p"))
+    return one.select(*keep, *_page_fields(names))
+
+
 def _empty(type_name: str) -> Column:
     return F.array().cast(type_name)
 
@@ -75,9 +88,7 @@ QUOTE_VALUES = ["commodity", "price", "change", "timestamp", "extras"]
 
 def package_pages(parsed: DataFrame, watch: list[str], score_terms: list[str] = DEFAULT_TERMS) -> DataFrame:
     """One row per page with the package choice, its reconciled table and validation."""
-    return parsed.withColumn("p", package_struct(watch, score_terms)).select(
-        *[c for c in parsed.columns if c != "tables"], *_page_fields(PACKAGE_FIELDS)
-    )
+    return with_page_struct(parsed, package_struct(watch, score_terms), PACKAGE_FIELDS)
 
 
 def package_struct(watch: list[str], score_terms: list[str] = DEFAULT_TERMS) -> Column:
@@ -228,9 +239,7 @@ SCRIPT_FIELDS = [
 
 def script_pages(parsed: DataFrame, terms: list[str] = DEFAULT_TERMS) -> DataFrame:
     """One row per page with the script choice and its table."""
-    return parsed.withColumn("p", script_struct(terms)).select(
-        *[c for c in parsed.columns if c != "tables"], *_page_fields(SCRIPT_FIELDS)
-    )
+    return with_page_struct(parsed, script_struct(terms), SCRIPT_FIELDS)
 
 
 def script_struct(terms: list[str] = DEFAULT_TERMS) -> Column:
