@@ -167,12 +167,17 @@ QUOTE_COLUMNS = ["capture_id", "table_idx", "row_idx", "commodity", "price", "ch
 
 
 def clean_quotes(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    typed = package_typed(records(feed_of(spark, data_dir)), now)
+    """Package cleaning of every feed table.
+
+    Whole copies of a record need no separate pass: they are equal in every
+    value and in row_idx, so the grouped de-duplication folds them too.
+    """
+    typed = package_typed(with_tables(feed_of(spark, data_dir)), now)
     return clean.dedup(typed, TABLE).select(*QUOTE_COLUMNS)
 
 
 def clean_quotes_script(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = records(feed_of(spark, data_dir))
+    r = with_tables(feed_of(spark, data_dir))
     r = r.where(F.col("width") == F.size("headers"))
     filled = clean.fill_zero(hdr.pad(F.col("cells"), F.col("width")))
     q = clean.script_quote(filled, F.col("snames"), F.col("sroles"))
@@ -188,13 +193,13 @@ def clean_quotes_script(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_tables(r: DataFrame, watch: list[str]) -> DataFrame:
-    """Per table: data_rows, watch_rows (distinct records) and passed."""
+    """Per table: data_rows, watch_rows (distinct records, copies counted once) and passed."""
     cpos = F.col("roles.commodity_pos")
     commodity = clean.cell_at(F.col("cells"), cpos)
     hit = F.coalesce(name_key(commodity).isin(watch), F.lit(False)) if watch else F.lit(False)
     per = r.groupBy(*TABLE).agg(
-        F.count(F.lit(1)).alias("data_rows"),
-        F.count_if(hit).alias("watch_rows"),
+        F.count_distinct("row_idx").alias("data_rows"),
+        F.count_distinct(F.when(hit, F.col("row_idx"))).alias("watch_rows"),
         F.max(cpos.isNotNull()).alias("has_commodity_column"),
     )
     passed = (F.col("data_rows") >= 1) & F.col("has_commodity_column") & (F.col("watch_rows") >= MIN_WATCH_ROWS)
@@ -203,7 +208,7 @@ def validated_tables(r: DataFrame, watch: list[str]) -> DataFrame:
 
 def feed_ingest(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     watch = watch_of(spark, data_dir)
-    r = records(stripped(feed_of(spark, data_dir)))
+    r = with_tables(stripped(feed_of(spark, data_dir)))
     ok = validated_tables(r, watch).where("passed").select(*TABLE)
     typed = package_typed(r.join(ok, TABLE, "left_semi"), now)
     out = clean.dedup(typed, TABLE)
@@ -212,7 +217,7 @@ def feed_ingest(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
 
 def feed_table_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feed table: its validation counts and whether it was ingested."""
-    r = records(stripped(feed_of(spark, data_dir)))
+    r = with_tables(stripped(feed_of(spark, data_dir)))
     v = validated_tables(r, watch_of(spark, data_dir))
     reason = (
         F.when(F.col("passed"), F.lit("ok"))

@@ -31,9 +31,14 @@ def scan(pages: DataFrame) -> DataFrame:
     return pages.where(~is_error(F.col("http_status")))
 
 
+# Page columns the parse passes through; Catalyst cannot prune columns
+# through the Python step, so unused ones are dropped before it.
+PAGE_INPUT_COLUMNS = ["page_id", "url", "fetched_at", "http_status", "html"]
+
+
 def parsed_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
     """All pages with their tables; error responses are not parsed and have no tables."""
-    pages = pages.withColumn("no_body", F.coalesce(F.col("html") == "", F.lit(True)))
+    pages = pages.select(*PAGE_INPUT_COLUMNS).withColumn("no_body", F.coalesce(F.col("html") == "", F.lit(True)))
     cols = [c for c in pages.columns]
     gated = pages.select(
         *[
