@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quotemill.functions.text import name_key, strip
 from quotemill.operators import clean
 from quotemill.operators import headers as hdr
+from quotemill.operators.ordered import previous_in_order
 from quotemill.operators.stats import six_statistics
 from quotemill.sources.tables import read_feed, read_terms, table_path, watchlist
 
@@ -254,10 +254,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     caps = f.select("source", "capture_id", "captured", "headers").dropDuplicates(["capture_id"])
     caps = caps.withColumn("ts", clean.capture_time(F.col("captured"))).where(F.col("ts").isNotNull())
     caps = caps.withColumn("names", hdr.package_names(F.col("headers")))
-    w = Window.partitionBy("source").orderBy("ts", "capture_id")
-    caps = caps.withColumn("prev_capture_id", F.lag("capture_id").over(w)).withColumn(
-        "prev_names", F.lag("names").over(w)
-    )
+    caps = previous_in_order(caps, ["source"], ["ts", "capture_id"], ["capture_id", "names"], F.to_date("ts"))
     changed = F.col("prev_capture_id").isNotNull() & ~F.col("names").eqNullSafe(F.col("prev_names"))
     return caps.where(changed).select("source", "capture_id", "prev_capture_id", "names", "prev_names")
 

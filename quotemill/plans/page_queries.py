@@ -258,25 +258,31 @@ def ingest_snapshot_script(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_rows_script(spark, data_dir)
 
 
-def _shown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot rows a chart shows: the page's watchlist rows, or all of them."""
-    from quotemill.operators.report import watchlist_or_all
+def _shown_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the quotes a chart shows: the watchlist rows if any, else all, in row order.
 
-    return watchlist_or_all(ingest_rows(spark, data_dir), ["page_id"], watch_of(spark, data_dir))
+    Decided inside each page's own quote array, so no window or shuffle by
+    page is needed; ``point`` is the 1-based position among shown rows.
+    """
+    from quotemill.operators.report import on_watchlist
 
+    watch = watch_of(spark, data_dir)
+    f = package_frame(spark, data_dir).select("page_id", "quotes")
+    hits = F.filter("quotes", lambda q: on_watchlist(q["commodity"], watch))
+    shown = F.when(F.size(hits) > 0, hits).otherwise(F.col("quotes"))
+    rows = f.select("page_id", F.posexplode(shown).alias("pos", "q"))
+    rows = rows.select("page_id", (F.col("pos") + 1).cast("int").alias("point"), "q.*")
+    return rows.dropDuplicates(["page_id", "row_idx"])
 
-def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql.window import Window
 
-    shown = _shown(spark, data_dir)
-    w = Window.partitionBy("page_id").orderBy("row_idx")
-    return shown.select("page_id", "row_idx", F.row_number().over(w).cast("int").alias("point"), "commodity", "price")
+def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _shown_quotes(spark, data_dir).select("page_id", "row_idx", "point", "commodity", "price")
 
 
 def change_series(spark: SparkSession, data_dir: str) -> DataFrame:
     from quotemill.operators.report import change_label, direction
 
-    shown = _shown(spark, data_dir)
+    shown = _shown_quotes(spark, data_dir)
     return shown.select(
         "page_id",
         "row_idx",
@@ -309,13 +315,12 @@ def display_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_page(spark: SparkSession, data_dir: str, size: int = 10, preview: int = 5) -> DataFrame:
-    from pyspark.sql.window import Window
-
-    q = ingest_rows(spark, data_dir)
-    w = Window.partitionBy("page_id").orderBy("row_idx")
-    pos = (F.row_number().over(w) - 1).cast("int")
-    out = q.select("page_id", "row_idx", pos.alias("position"))
-    return out.withColumns(
+    """Display page of ten rows and preview flag of every snapshot row, from its position in the page's array."""
+    f = package_frame(spark, data_dir).select("page_id", "quotes")
+    rows = f.select("page_id", F.posexplode("quotes").alias("position", "q"))
+    rows = rows.select("page_id", F.col("q.row_idx").alias("row_idx"), F.col("position").cast("int").alias("position"))
+    rows = rows.dropDuplicates(["page_id", "row_idx"])
+    return rows.withColumns(
         {
             "table_page": F.floor(F.col("position") / size).cast("int"),
             "preview": F.col("position") < preview,
@@ -327,20 +332,17 @@ def table_page(spark: SparkSession, data_dir: str, size: int = 10, preview: int
 
 
 def capture_gaps(spark: SparkSession, data_dir: str, max_gap_minutes: float = 60.0) -> DataFrame:
-    from pyspark.sql.window import Window
+    from quotemill.operators.ordered import previous_in_order
 
     ok = status_frame(spark, data_dir).where(F.col("status") == "ok").select("url", "page_id", "fetched_at")
-    w = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    pairs = ok.select(
-        "url",
-        F.lag("page_id").over(w).alias("prev_page_id"),
-        "page_id",
-        F.lag("fetched_at").over(w).alias("prev_fetched_at"),
-        "fetched_at",
+    pairs = previous_in_order(ok, ["url"], ["fetched_at", "page_id"], ["page_id", "fetched_at"], F.to_date("fetched_at"))
+    micros = F.unix_micros(F.col("fetched_at").cast("timestamp")) - F.unix_micros(
+        F.col("prev_fetched_at").cast("timestamp")
+    )
+    pairs = pairs.withColumn("gap_minutes", micros / 60e6)
+    return pairs.where(F.col("gap_minutes") > max_gap_minutes).select(
+        "url", "prev_page_id", "page_id", "prev_fetched_at", "fetched_at", "gap_minutes"
     )
-    gap = (F.unix_micros(F.col("fetched_at").cast("timestamp")) - F.unix_micros(F.col("prev_fetched_at").cast("timestamp"))) / 60e6
-    pairs = pairs.withColumn("gap_minutes", gap)
-    return pairs.where(F.col("gap_minutes") > max_gap_minutes)
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,23 +373,23 @@ def duplicate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LATE_PAGE_BLOCK = 1_000_000
+
+
 def late_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql.window import Window
+    """Pages fetched before a page of the same url that arrived earlier (smaller page_id)."""
+    from quotemill.operators.ordered import max_before
 
     p = pages_of(spark, data_dir).select("page_id", "url", "fetched_at").dropDuplicates(["page_id"])
-    w = Window.partitionBy("url").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
-    p = p.withColumn("lead_fetched_at", F.max("fetched_at").over(w))
+    block = F.floor(F.col("page_id") / LATE_PAGE_BLOCK)
+    p = max_before(p, ["url"], "page_id", "fetched_at", block, "lead_fetched_at")
     late = p.where(F.col("lead_fetched_at") > F.col("fetched_at"))
-    secs = (F.unix_micros(F.col("lead_fetched_at").cast("timestamp")) - F.unix_micros(F.col("fetched_at").cast("timestamp"))) / 1e6
-    return late.withColumn("lateness_seconds", secs)
-
-
-def ingest_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six snapshot statistics of every page that produced a snapshot."""
-    from quotemill.operators.stats import snapshot_statistics
-
-    q = ingest_rows(spark, data_dir)
-    return snapshot_statistics(q, ["page_id", "url", "timestamp"])
+    secs = (
+        F.unix_micros(F.col("lead_fetched_at").cast("timestamp")) - F.unix_micros(F.col("fetched_at").cast("timestamp"))
+    ) / 1e6
+    return late.withColumn("lateness_seconds", secs).select(
+        "page_id", "url", "fetched_at", "lead_fetched_at", "lateness_seconds"
+    )
 
 
 # -- label identities and table sectors -----------------------------------------

@@ -17,6 +17,7 @@ from quotemill.operators import report as rep
 from quotemill.operators import stats as st
 from quotemill.operators.clean import clamp, positive
 from quotemill.operators.extract import DEFAULT_TERMS
+from quotemill.operators.ordered import previous_in_order
 from quotemill.sources.tables import (
     STORED_COLUMNS,
     read_stored,
@@ -167,8 +168,8 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     q = valid_points(spark, data_dir)
     point = q.groupBy(*SERIES, "timestamp").agg(F.max(F.struct("snapshot_id", "price")).alias("w"))
     point = point.select(*SERIES, "timestamp", F.col("w.price").alias("price"))
-    w = Window.partitionBy(*SERIES).orderBy("timestamp")
-    out = point.withColumn("prev_price", F.lag("price").over(w))
+    # Day buckets keep a long series from landing whole in one window task.
+    out = previous_in_order(point, SERIES, ["timestamp"], ["price"], F.to_date("timestamp"))
     return out.withColumn("pct_from_prev", F.col("price") / F.col("prev_price") - 1)
 
 
