@@ -418,3 +418,43 @@ WATCHLIST_COVERAGE_SQL = rf"""WITH k AS (
         count(DISTINCT k.source) AS sources
     FROM watch_terms w LEFT JOIN k ON k.key = lower(regexp_replace(w.term, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'))
     GROUP BY 1, 2, 3"""
+
+PRICE_JUMPS_SQL = f"""SELECT * FROM ({PRICE_HISTORY_SQL}) AS h
+    WHERE pct_from_prev > {JUMP_THRESHOLD} OR pct_from_prev < -{JUMP_THRESHOLD}"""
+
+WATCHLIST_OR_ALL_SQL = f"""WITH s AS (
+        SELECT snapshot_id, source, commodity, price, change, timestamp,
+            coalesce(commodity IS NOT NULL AND {_NAME} IN {_AGRI}, false) AS hit
+        FROM {_STORED}),
+    h AS (SELECT *, bool_or(hit) OVER (PARTITION BY snapshot_id) AS any_hit FROM s)
+    SELECT snapshot_id, source, commodity, price, change, timestamp,
+        CASE WHEN any_hit THEN 'watchlist' ELSE 'all' END AS scope
+    FROM h WHERE hit OR NOT any_hit"""
+
+LAST_UPDATED_SQL = f"""SELECT snapshot_id,
+    coalesce('Last Updated: ' || strftime(max(timestamp), '%Y-%m-%d %H:%M:%S'), 'Unknown') AS last_updated
+    FROM ({WATCHLIST_OR_ALL_SQL}) AS k GROUP BY 1"""
+
+PRICE_SPREAD_SQL = f"""WITH b AS (
+        SELECT {_NAME} AS name_key, {_UNIT} AS unit, date_trunc('hour', timestamp) AS hour, source,
+            arg_max(price, (timestamp, snapshot_id, price)) AS price
+        FROM {_VALID} GROUP BY 1, 2, 3, 4)
+    SELECT name_key, unit, hour, count(*) AS sources, min(price) AS min_price, max(price) AS max_price,
+        (max(price) - min(price)) / min(price) AS spread
+    FROM b GROUP BY 1, 2, 3 HAVING count(*) >= {SPREAD_MIN_SOURCES}"""
+
+_MONTH_LIST = "[" + ", ".join(f"'{m}'" for m in MONTHS) + "]"
+
+STALE_QUOTES_SQL = rf"""WITH s AS (
+        SELECT snapshot_id, source, commodity, date, CAST(timestamp AS DATE) AS cap, year(timestamp) AS y,
+            regexp_extract(lower(regexp_replace(date, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')),
+                '^([a-z]{{3}})/([0-9]{{1,2}})$', ['m', 'd']) AS md
+        FROM stored_quotes WHERE timestamp IS NOT NULL),
+    p AS (SELECT *, list_position({_MONTH_LIST}, md.m) AS mon, try_cast(md.d AS INTEGER) AS dd
+        FROM s WHERE md.m <> ''),
+    q AS (SELECT *, try_cast(printf('%04d-%02d-%02d', y, mon, dd) AS DATE) AS this_year,
+            try_cast(printf('%04d-%02d-%02d', y - 1, mon, dd) AS DATE) AS year_before
+        FROM p WHERE mon IS NOT NULL),
+    r AS (SELECT *, CASE WHEN this_year > cap THEN year_before ELSE this_year END AS quote_date FROM q)
+    SELECT snapshot_id, source, commodity, date, quote_date, CAST(cap - quote_date AS INTEGER) AS age_days
+    FROM r WHERE quote_date IS NOT NULL AND cap - quote_date > {STALE_DAYS}"""

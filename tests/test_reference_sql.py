@@ -21,6 +21,11 @@ CASES = [
     (stored_queries.top_movers, stored_queries.TOP_MOVERS_SQL),
     (stored_queries.describe_columns, stored_queries.DESCRIBE_COLUMNS_SQL),
     (stored_queries.watchlist_coverage, stored_queries.WATCHLIST_COVERAGE_SQL),
+    (stored_queries.price_jumps, stored_queries.PRICE_JUMPS_SQL),
+    (stored_queries.watchlist_or_all, stored_queries.WATCHLIST_OR_ALL_SQL),
+    (stored_queries.last_updated, stored_queries.LAST_UPDATED_SQL),
+    (stored_queries.price_spread, stored_queries.PRICE_SPREAD_SQL),
+    (stored_queries.stale_quotes, stored_queries.STALE_QUOTES_SQL),
     (page_queries.page_scan, page_queries.PAGE_SCAN_SQL),
     (page_queries.stamp_capture_time, page_queries.STAMP_CAPTURE_TIME_SQL),
     (page_queries.late_pages, page_queries.LATE_PAGES_SQL),
@@ -37,3 +42,10 @@ def test_matches_reference_sql(spark, sf_mid, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_price_spread_on_large_tables(spark, data_root):
+    """The mid-size tables have no hour quoted by two sources; the large ones do."""
+    d = data_root + "/sf0.1"
+    assert duck(d).execute(f"SELECT count(*) FROM ({stored_queries.PRICE_SPREAD_SQL})").fetchone()[0] > 0
+    assert_same(stored_queries.price_spread(spark, d), duck(d), stored_queries.PRICE_SPREAD_SQL)
