@@ -20,6 +20,7 @@ from quotemill.operators.extract import DEFAULT_TERMS
 from quotemill.operators.ordered import previous_in_order
 from quotemill.sources.tables import (
     STORED_COLUMNS,
+    broadcast_if_small,
     read_stored,
     read_terms,
     table_path,
@@ -263,15 +264,15 @@ def stale_quotes(spark: SparkSession, data_dir: str, days: int = STALE_DAYS) ->
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots and sources quoting each watch term.
 
-    The terms table is fixed and small, so it is broadcast into the join
-    after its size is checked; the stored side is reduced to distinct
-    (name_key, snapshot_id, source) first.
+    The terms are broadcast into the join when their count is within the
+    watchlist bound (else the join shuffles); the stored side is reduced to
+    distinct (name_key, snapshot_id, source) first.
     """
     terms = read_terms(spark, table_path(data_dir, "watch_terms"))
     keyed = terms.withColumn("key", F.lower(strip("term")))
     q = stored_of(spark, data_dir).where(F.col("commodity").isNotNull())
     q = q.select(name_key("commodity").alias("key"), "snapshot_id", "source").distinct()
-    hits = q.join(F.broadcast(keyed.select("key").distinct()), "key")
+    hits = q.join(broadcast_if_small(keyed.select("key").distinct()), "key")
     per_key = hits.groupBy("key").agg(
         F.count_distinct("snapshot_id").alias("snapshots"), F.count_distinct("source").alias("sources")
     )

@@ -115,6 +115,18 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATE_SCHEMA).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_WATCH_TERMS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The bound is checked with a count capped at ``max_rows + 1``, so a table
+    that grows with the data falls back to a shuffled join instead of being
+    copied to every executor.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def watchlist(terms: DataFrame, list_name: str = "agri") -> list[str]:
     """Terms of one watchlist, stripped, lower-cased and distinct.
 
