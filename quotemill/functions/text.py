@@ -84,14 +84,15 @@ def normalize_names(c: Column | str, spell_percent: bool = True) -> Column:
 
 def first_pos(flags: Column) -> Column:
     """0-based position of the first true element of a boolean array, else null."""
-    p = F.array_position(flags, True)
-    return F.when(p > 0, (p - 1).cast("int"))
+    return let(F.array_position(flags, True), lambda p: F.when(p > 0, (p - 1).cast("int")))
 
 
 def last_pos(flags: Column) -> Column:
     """0-based position of the last true element of a boolean array, else null."""
-    p = F.array_position(F.reverse(flags), True)
-    return F.when(p > 0, (F.size(flags) - p).cast("int"))
+    return let(
+        F.struct(F.array_position(F.reverse(flags), True).alias("p"), F.size(flags).alias("n")),
+        lambda v: F.when(v["p"] > 0, (v["n"] - v["p"]).cast("int")),
+    )
 
 
 def indexes(n: Column) -> Column:

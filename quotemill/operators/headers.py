@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.functions.text import contains_any, first_pos, indexes, last_pos, normalize_names
+from quotemill.functions.text import contains_any, first_pos, indexes, last_pos, let, normalize_names
 
 # Keyword rules for the three roles.  Package rule: the first rule a name
 # meets decides its role.  Script rule: the last name matching a role wins.
@@ -69,29 +69,37 @@ def package_roles(names: Column) -> Column:
     position.  Without a commodity name, position 0 becomes the commodity
     and its other role passes to the next position carrying it.
     """
-    role = F.transform(
+    role_of = F.transform(
         names,
         lambda n: F.when(contains_any(n, PACKAGE_COMMODITY_WORDS), F.lit("c"))
         .when(contains_any(n, PACKAGE_PRICE_WORDS), F.lit("p"))
         .when(contains_any(n, PACKAGE_CHANGE_WORDS), F.lit("x")),
     )
-    named = first_pos(F.transform(role, lambda r: F.coalesce(r == "c", F.lit(False))))
-    fallback = named.isNull()
-
-    def pos(code: str) -> Column:
-        return first_pos(
-            F.transform(
-                role,
-                lambda r, i: F.coalesce(r == code, F.lit(False)) & ~(fallback & (i == 0)),
+
+    def positions(role: Column) -> Column:
+        named = first_pos(F.transform(role, lambda r: F.coalesce(r == "c", F.lit(False))))
+
+        def with_named(named: Column) -> Column:
+            fallback = named.isNull()
+
+            def pos(code: str) -> Column:
+                return first_pos(
+                    F.transform(
+                        role,
+                        lambda r, i: F.coalesce(r == code, F.lit(False)) & ~(fallback & (i == 0)),
+                    )
+                )
+
+            commodity = F.when(F.size(role) > 0, F.coalesce(named, F.lit(0)))
+            return F.struct(
+                commodity.cast("int").alias("commodity_pos"),
+                pos("p").alias("price_pos"),
+                pos("x").alias("change_pos"),
             )
-        )
 
-    commodity = F.when(F.size(names) > 0, F.coalesce(named, F.lit(0)))
-    return F.struct(
-        commodity.cast("int").alias("commodity_pos"),
-        pos("p").alias("price_pos"),
-        pos("x").alias("change_pos"),
-    )
+        return let(named, with_named)
+
+    return let(role_of, positions)
 
 
 def script_roles(names: Column) -> Column:
@@ -114,13 +122,18 @@ def script_roles(names: Column) -> Column:
         )
     )
     com = F.when(F.size(names) > 0, F.coalesce(com, F.lit(0)))
-    com_lost = F.coalesce(com == price, F.lit(False)) | F.coalesce(com == change, F.lit(False))
-    price_lost = F.coalesce(price == change, F.lit(False))
-    return F.struct(
-        F.when(~com_lost, com).cast("int").alias("commodity_pos"),
-        F.when(~price_lost, price).cast("int").alias("price_pos"),
-        change.cast("int").alias("change_pos"),
-    )
+
+    def resolve(v: Column) -> Column:
+        com, price, change = v["c"], v["p"], v["x"]
+        com_lost = F.coalesce(com == price, F.lit(False)) | F.coalesce(com == change, F.lit(False))
+        price_lost = F.coalesce(price == change, F.lit(False))
+        return F.struct(
+            F.when(~com_lost, com).cast("int").alias("commodity_pos"),
+            F.when(~price_lost, price).cast("int").alias("price_pos"),
+            change.cast("int").alias("change_pos"),
+        )
+
+    return let(F.struct(com.alias("c"), price.alias("p"), change.alias("x")), resolve)
 
 
 def missing_roles(roles: Column, which: list[str]) -> Column:

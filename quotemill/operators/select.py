@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotemill.functions.text import let
 from quotemill.operators.extract import heading_flag, term_score
 
 MIN_BEST_SCORE = 2
@@ -42,11 +43,15 @@ def best_score(scored: Column, min_score: int = MIN_BEST_SCORE) -> Column:
             F.struct(t["table_idx"].alias("table_idx"), t["score"].alias("score")),
         ).otherwise(acc),
     )
-    ok = leader["table_idx"].isNotNull() & (leader["score"] >= min_score)
-    return F.struct(
-        F.when(ok, leader["table_idx"]).alias("table_idx"),
-        F.when(ok, leader["score"]).alias("score"),
-    )
+
+    def final(lead: Column) -> Column:
+        ok = lead["table_idx"].isNotNull() & (lead["score"] >= min_score)
+        return F.struct(
+            F.when(ok, lead["table_idx"]).alias("table_idx"),
+            F.when(ok, lead["score"]).alias("score"),
+        )
+
+    return let(leader, final)
 
 
 def _term_in_cells(rows: Column, terms: list[str]) -> Column:
