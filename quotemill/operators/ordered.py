@@ -5,7 +5,9 @@ source holding a third of all rows would then be sorted by one core.  Here
 each key's sequence is cut into buckets by a column that grows with the
 order (a day of a timestamp, a block of ids).  The window runs per
 (key, bucket), and the value carried in from earlier buckets comes from a
-small per-(key, bucket) aggregate scanned per key.
+small per-(key, bucket) aggregate scanned per key.  Both read one explicit
+repartition by (key, bucket), so Spark reuses that exchange and the input
+is computed once even though it feeds a self-join.
 """
 
 from __future__ import annotations
@@ -32,12 +34,12 @@ def previous_in_order(
 
     ``bucket`` must not decrease along ``order`` within a key.
     """
-    d = df.withColumn("_b", bucket)
+    base = df.withColumn("_b", bucket).repartition(*keys, "_b")
     w = Window.partitionBy(*keys, "_b").orderBy(*order)
-    d = d.withColumn("_rn", F.row_number().over(w))
+    d = base.withColumn("_rn", F.row_number().over(w))
     d = d.withColumns({f"_in_{v}": F.lag(v).over(w) for v in values})
     fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)] + [F.col(v).alias(f"_v_{v}") for v in values]
-    last = d.groupBy(*keys, "_b").agg(F.max(F.struct(*fields)).alias("_last"))
+    last = base.groupBy(*keys, "_b").agg(F.max(F.struct(*fields)).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy("_b")
     carry = last.select(*keys, "_b", F.lag("_last").over(wb).alias("_carry"))
     d = _join_on(d, carry, [*keys, "_b"])
@@ -52,10 +54,10 @@ def previous_in_order(
 
 def max_before(df: DataFrame, keys: list[str], order: str, value: str, bucket: Column, out: str) -> DataFrame:
     """Add ``out``: the greatest ``value`` among the key's rows earlier in ``order`` (null for the first)."""
-    d = df.withColumn("_b", bucket)
+    base = df.withColumn("_b", bucket).repartition(*keys, "_b")
     w = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_in", F.max(value).over(w))
-    per = d.groupBy(*keys, "_b").agg(F.max(value).alias("_bmax"))
+    d = base.withColumn("_in", F.max(value).over(w))
+    per = base.groupBy(*keys, "_b").agg(F.max(value).alias("_bmax"))
     wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per.select(*keys, "_b", F.max("_bmax").over(wb).alias("_carry"))
     d = _join_on(d, carry, [*keys, "_b"])

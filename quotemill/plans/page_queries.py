@@ -97,9 +97,8 @@ def select_header_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_score(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _page_tables(spark, data_dir)
-    out = p.select("page_id", best_score(scored_tables(F.col("tables"), DEFAULT_TERMS)).alias("c")).select(
-        "page_id", "c.*"
-    )
+    choice = best_score(scored_tables(F.col("tables"), DEFAULT_TERMS))
+    out = p.select("page_id", F.explode(F.array(choice)).alias("c")).select("page_id", "c.*")
     return out.where(F.col("table_idx").isNotNull()).dropDuplicates(["page_id"])
 
 
