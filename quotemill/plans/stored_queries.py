@@ -108,9 +108,9 @@ def watchlist_or_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_updated(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = watchlist_or_all(spark, data_dir)
-    latest = kept.groupBy("snapshot_id").agg(F.max("timestamp").alias("latest"))
-    return latest.select("snapshot_id", rep.freshness(F.col("latest")).alias("last_updated"))
+    watch = watch_of(spark, data_dir)
+    per = rep.scope_per_snapshot(stored_of(spark, data_dir), ["snapshot_id"], watch)
+    return per.select("snapshot_id", rep.freshness(F.col("latest")).alias("last_updated"))
 
 
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +119,7 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     q = stored_of(spark, data_dir).select(*REPORT_COLUMNS, *[c for c in STORED_COLUMNS if c not in REPORT_COLUMNS])
     q = q.withColumns({"price": positive(F.col("price")), "change": clamp(F.col("change"))})
     q = q.where(F.col("commodity").isNotNull()).distinct()
-    kept = rep.watchlist_or_all(q.select(*REPORT_COLUMNS), ["snapshot_id"], watch)
-    latest = kept.groupBy("snapshot_id").agg(F.max("timestamp").alias("latest"))
-    out = kept.join(latest, "snapshot_id")
+    out = rep.watchlist_or_all(q.select(*REPORT_COLUMNS), ["snapshot_id"], watch, with_latest=True)
     return out.select(
         *REPORT_COLUMNS,
         rep.change_label(F.col("change")).alias("change_label"),
@@ -134,9 +132,7 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_refresh_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Script dashboard rows: stored values kept, whole-row duplicates dropped, scoped."""
     q = stored_of(spark, data_dir).distinct().where(F.col("commodity").isNotNull()).select(*REPORT_COLUMNS)
-    kept = rep.watchlist_or_all(q, ["snapshot_id"], DEFAULT_TERMS)
-    latest = kept.groupBy("snapshot_id").agg(F.max("timestamp").alias("latest"))
-    out = kept.join(latest, "snapshot_id")
+    out = rep.watchlist_or_all(q, ["snapshot_id"], DEFAULT_TERMS, with_latest=True)
     prefix = F.when(F.col("scope") == "watchlist", F.lit("Agricultural")).otherwise(F.lit("All"))
     return out.select(
         *REPORT_COLUMNS,
