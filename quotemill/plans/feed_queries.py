@@ -277,3 +277,22 @@ def heavy_commodities(spark: SparkSession, data_dir: str, share: float = HEAVY_S
 HEADER_VARIANTS_SQL = """WITH t AS (SELECT DISTINCT capture_id, table_idx, source, headers FROM feed_rows)
     SELECT headers, count(*) AS tables, count(DISTINCT capture_id) AS captures,
         count(DISTINCT source) AS sources FROM t GROUP BY headers"""
+
+FILL_NULLS_ZERO_SQL = """WITH r AS (SELECT DISTINCT capture_id, table_idx, row_idx, cells FROM feed_rows),
+    w AS (SELECT capture_id, table_idx, max(len(cells)) AS width FROM feed_rows GROUP BY 1, 2)
+    SELECT capture_id, table_idx, row_idx,
+        list_transform(range(width), lambda i: coalesce(cells[i + 1], '0')) AS filled
+    FROM r JOIN w USING (capture_id, table_idx)"""
+
+# Capture times only: the package column also depends on the clock it is given.
+CAPTURE_TIME_SQL = r"""WITH c AS (
+        SELECT DISTINCT capture_id, captured,
+            regexp_replace(captured, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS s
+        FROM feed_rows)
+    SELECT capture_id, captured,
+        CASE WHEN regexp_full_match(s, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
+                THEN try_cast(replace(regexp_replace(s, 'Z$', ''), 'T', ' ') AS TIMESTAMP)
+            WHEN regexp_full_match(s, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}')
+                THEN try_strptime(s, '%d/%m/%Y %H:%M')
+        END AS timestamp
+    FROM c"""

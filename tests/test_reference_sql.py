@@ -31,6 +31,7 @@ CASES = [
     (page_queries.late_pages, page_queries.LATE_PAGES_SQL),
     (page_queries.duplicate_pages, page_queries.DUPLICATE_PAGES_SQL),
     (feed_queries.header_variants, feed_queries.HEADER_VARIANTS_SQL),
+    (feed_queries.fill_nulls_zero, feed_queries.FILL_NULLS_ZERO_SQL),
 ]
 
 
@@ -49,3 +50,10 @@ def test_price_spread_on_large_tables(spark, data_root):
     d = data_root + "/sf0.1"
     assert duck(d).execute(f"SELECT count(*) FROM ({stored_queries.PRICE_SPREAD_SQL})").fetchone()[0] > 0
     assert_same(stored_queries.price_spread(spark, d), duck(d), stored_queries.PRICE_SPREAD_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_capture_times_match_reference_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    got = feed_queries.parse_timestamp(spark, d)
+    assert_same(got, duck(d), feed_queries.CAPTURE_TIME_SQL, ["capture_id", "captured", "timestamp"])
