@@ -15,6 +15,7 @@ from quotemill.operators import headers as hdr
 from quotemill.operators.ordered import max_before, previous_in_order
 from quotemill.operators.extract import DEFAULT_TERMS, data_rows, explode_tables, heading_flag, term_score
 from quotemill.operators.select import best_score, first_term_table, header_fallback, scored_tables
+from quotemill.operators.stats import snapshot_statistics
 from quotemill.plans import snapshots as snap
 from quotemill.sources.tables import read_pages, read_terms, table_path, watchlist
 
@@ -388,6 +389,11 @@ def late_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six snapshot statistics of every page that produced a snapshot."""
+    return snapshot_statistics(ingest_rows(spark, data_dir), ["page_id", "url", "timestamp"])
+
+
 # -- label identities and table sectors -----------------------------------------
 
 

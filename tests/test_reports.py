@@ -65,3 +65,19 @@ def test_last_updated_of_kept_rows(spark):
         2: (False, "2025-01-04 08:30:00"),
         3: (False, None),
     }
+
+
+def test_ingest_statistics_per_page(spark, sf_mid):
+    from quotemill.plans import page_queries as pq
+
+    rows = pq.ingest_rows(spark, sf_mid).toPandas()
+    got = pq.ingest_statistics(spark, sf_mid).toPandas().set_index("page_id").sort_index()
+    assert len(got) == rows["page_id"].nunique() > 0
+    g = rows.groupby("page_id")
+    assert (got["total_commodities"] == g.size()).all()
+    assert (got["max_price"] - g["price"].max()).abs().max() < 1e-9
+    assert (got["min_price"] - g["price"].min()).abs().max() < 1e-9
+    assert (got["average_price"].isna() == g["price"].mean().isna()).all()
+    assert (got["average_price"] - g["price"].mean()).abs().max() < 1e-9
+    assert (got["positive_changes"] == g["change"].apply(lambda c: int((c > 0).sum()))).all()
+    assert (got["negative_changes"] == g["change"].apply(lambda c: int((c < 0).sum()))).all()
