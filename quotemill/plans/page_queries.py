@@ -17,6 +17,7 @@ from quotemill.operators.extract import DEFAULT_TERMS, data_rows, explode_tables
 from quotemill.operators.select import best_score, first_term_table, header_fallback, scored_tables
 from quotemill.operators.stats import snapshot_statistics
 from quotemill.plans import snapshots as snap
+from quotemill.session import ensure_checkpoint_dir
 from quotemill.sources.tables import read_pages, read_terms, table_path, watchlist
 
 
@@ -428,14 +429,21 @@ def commodity_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sector of every table: learned from tables under a sector heading, applied to all."""
+    """Sector of every table: learned from tables under a sector heading, applied to all.
+
+    Fitting and scoring read their input several times; the compact
+    per-table frame (ids, heading, names) is checkpointed to the shared
+    checkpoint folder first, so pages are parsed once and a lost executor
+    never sends the model back to the HTML.
+    """
     from quotemill.operators.sectors import train_and_label
 
     rows = _named_rows(spark, data_dir)
     tables = rows.groupBy("page_id", "table_idx").agg(
         F.first("heading").alias("heading"), F.collect_list("name_key").alias("names")
     )
-    return train_and_label(tables)
+    ensure_checkpoint_dir(spark)
+    return train_and_label(tables.checkpoint())
 
 
 # -- reference SQL (DuckDB, tables registered as views under their names) --------------
