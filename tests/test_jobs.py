@@ -176,3 +176,40 @@ def test_feed_stream_dedup_across_restarts(spark):
     spark.createDataFrame([rec(1), rec(2)], schema).write.mode("append").parquet(paths.source)
     jobs.run_to_end(jobs.feed_stream_dedup(spark, paths))
     assert sorted(r.row_idx for r in spark.read.parquet(paths.output).collect()) == [0, 1, 2]
+
+
+def test_windowed_movers_count_late_rows_across_restarts(spark, sf_mid):
+    from quotemill.sources.tables import STORED_SCHEMA, nan_to_null
+
+    root = new_run_dir(spark, "test-movers")
+    paths = jobs.StreamPaths(f"{root}/source", f"{root}/out", f"{root}/checkpoint")
+    stored = spark.read.schema(STORED_SCHEMA).parquet(f"{sf_mid}/stored_quotes.parquet")
+    part = F.abs(F.xxhash64(*stored.columns)) % 3
+    # Rows split at random: part 0 first; parts 1 and 2 arrive after a restart and
+    # update (window, snapshot) keys already counted.
+    stored.where(part == 0).write.mode("append").parquet(paths.source)
+    jobs.run_to_end(jobs.windowed_movers(spark, paths))
+    stored.where(part == 1).write.mode("append").parquet(paths.source)
+    stored.where(part == 2).write.mode("append").parquet(paths.source)
+    jobs.run_to_end(jobs.windowed_movers(spark, paths))
+    got = jobs.windowed_movers_result(spark, paths.output)
+
+    q = stored.where(F.col("timestamp").isNotNull()).withColumn("price", nan_to_null("price"))
+    want = q.groupBy(F.window("timestamp", "30 minutes").alias("w")).agg(
+        F.count_distinct("snapshot_id").alias("snapshots"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("change") > 0).alias("positive_changes"),
+        F.count_if(F.col("change") < 0).alias("negative_changes"),
+        F.avg("price").alias("average_price"),
+    ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "snapshots", "rows",
+             "positive_changes", "negative_changes", "average_price")
+
+    def rows(df):
+        return sorted(
+            (r.window_start, r.snapshots, r.rows, r.positive_changes, r.negative_changes,
+             None if r.average_price is None else round(r.average_price, 9))
+            for r in df.collect()
+        )
+
+    assert len(rows(want)) > 1
+    assert rows(got) == rows(want)
