@@ -53,3 +53,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
     return sc.getCheckpointDir()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists, asked of the folder's file system without a Spark job."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -213,3 +213,18 @@ def test_windowed_movers_count_late_rows_across_restarts(spark, sf_mid):
 
     assert len(rows(want)) > 1
     assert rows(got) == rows(want)
+
+
+def test_history_reruns_across_dates_add_nothing(spark):
+    history = new_run_dir(spark, "test-history-dates")
+    next_day = 24 * 60
+    pages = pages_df(spark, [page(1, 0, GOOD), page(3, next_day, GOOD), page(4, next_day + 30, GOOD)])
+    assert publish.append_history(pages.where("page_id = 3"), WATCH, history) == 3
+    assert publish.append_history(pages, WATCH, history) == 6
+    assert publish.append_history(pages, WATCH, history) == 0
+    stored = spark.read.parquet(history)
+    assert stored.count() == 9
+    assert sorted(r.capture_date for r in stored.select("capture_date").distinct().collect()) == [
+        dt.date(2025, 5, 5),
+        dt.date(2025, 5, 6),
+    ]
