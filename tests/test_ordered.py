@@ -34,3 +34,12 @@ def test_max_before_matches_window(spark):
     w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("m", F.max("v").over(w))
     assert {r.id: r.m for r in got.collect()} == {r.id: r.m for r in want.collect()}
+
+
+def test_previous_in_order_with_null_order_values(spark):
+    rows = [(k, i, (None if i % 5 == 0 else i // 3), float(i)) for i, k in enumerate(["a", "b", "a", None] * 30)]
+    df = spark.createDataFrame(rows, "k string, id int, t int, v double")
+    got = previous_in_order(df, ["k"], ["t", "id"], ["v"], F.floor(F.col("t") / 4))
+    w = Window.partitionBy("k").orderBy("t", "id")
+    want = df.withColumn("prev_v", F.lag("v").over(w))
+    assert {r.id: r.prev_v for r in got.collect()} == {r.id: r.prev_v for r in want.collect()}
