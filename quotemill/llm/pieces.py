@@ -25,8 +25,8 @@ from pyspark.sql.functions import arrow_udf
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Different words whose path a worker remembers.
-MEMO_WORDS = 200_000
+#: Different words whose path, and pairs of pieces whose border, a worker remembers.
+MEMO_WORDS, MEMO_PAIRS = 50_000, 100_000
 
 
 class PieceTransducer:
@@ -49,7 +49,7 @@ class PieceTransducer:
             for p, _, kind in pieces
         ]
         self.memo: dict[str, bytes] = {}
-        self.free = lru_cache(maxsize=500_000)(self._stands)
+        self.free = lru_cache(maxsize=MEMO_PAIRS)(self._stands)
 
     def __reduce__(self):
         return PieceTransducer, (self.pieces,)
@@ -125,8 +125,12 @@ class PieceTransducer:
         return array("i", out).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
+        """Piece ids of a whole text."""
+        return np.frombuffer(self.encode_bytes(text), np.int32)
+
+    def encode_bytes(self, text: str | None) -> bytes:
         if not text:
-            return np.empty(0, np.int32)
+            return b""
         words = self.words.findall(MARK + text.replace(" ", MARK))
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
@@ -134,7 +138,7 @@ class PieceTransducer:
         for w in words:
             if w not in memo:
                 memo[w] = self.word_ids(w)
-        return np.frombuffer(b"".join(map(memo.__getitem__, words)), np.int32)
+        return b"".join(map(memo.__getitem__, words))
 
     def decode(self, ids) -> str:
         return b"".join(map(self.shown.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -155,13 +159,15 @@ def encoded(text: str | Column, transducer: PieceTransducer) -> Column:
 
     @arrow_udf("ids array<int>, round_trip boolean")
     def run(texts: pa.Array) -> pa.Array:
-        rows, same = [], []
+        found, ends, same = bytearray(), [0], []
         for t in texts:
             t = t.as_py() or ""
-            rows.append(transducer.encode(t))
-            same.append(transducer.decode(rows[-1].tolist()) == t)
-        ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
+            ids = transducer.encode_bytes(t)
+            found += ids
+            ends.append(len(found) // 4)
+            same.append(transducer.decode(np.frombuffer(ids, np.int32).tolist()) == t)
+        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(found)])
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
         return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "round_trip"])
 
     return run(shared.cast("string"))

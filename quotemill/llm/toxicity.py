@@ -55,7 +55,7 @@ class ToxicityModel:
     def features(self, text: str | None, memo: dict[str, tuple[int, ...]] | None = None) -> np.ndarray:
         """Votes of all voters, then how much of the text the markers cover."""
         memo = {} if memo is None else memo
-        if len(memo) > 200_000:
+        if len(memo) > 50_000:
             memo.clear()
         words, counts, covered = distinct_words(text), np.zeros(len(self.markers)), 0
         for w in words:
