@@ -26,7 +26,7 @@ from pyspark.sql.functions import arrow_udf
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Different words whose path, and pairs of pieces whose border, a worker remembers.
-MEMO_WORDS, MEMO_PAIRS = 50_000, 100_000
+MEMO_WORDS, MEMO_PAIRS = 100_000, 150_000
 
 
 class PieceTransducer:
@@ -37,11 +37,13 @@ class PieceTransducer:
         self.pieces = pieces
         self.ids = {p: i for i, (p, _, kind) in enumerate(pieces) if kind == "normal"}
         self.byte_ids = {int(p[3:5], 16): i for i, (p, _, kind) in enumerate(pieces) if kind == "byte"}
-        lengths: dict[str, set[int]] = {}
-        for p in self.ids:
-            if len(p) > 1:
-                lengths.setdefault(p[:2], set()).add(len(p))
-        self.lengths = {start: (*sorted(found, reverse=True), 1) for start, found in lengths.items()}
+        # Lengths of the pieces that begin with the same four characters.
+        self.starts: dict[str, list[int]] = {}
+        for n, head in sorted({(len(p), p[:4]) for p in self.ids if len(p) > 3}, reverse=True):
+            self.starts.setdefault(head, []).append(n)
+        self.heads: dict[str, tuple[int, ...]] = {}
+        self.scores = {p: pieces[i][1] for p, i in self.ids.items()}
+        self.made: dict[str, tuple[str, str] | None] = {}
         split = not any(MARK in p.lstrip(MARK) or "\n" in p for p in self.ids)
         self.words = re.compile(rf"\n|{MARK}*[^{MARK}\n]+|{MARK}+" if split else r"(?s).+")
         self.shown = [
@@ -54,35 +56,60 @@ class PieceTransducer:
     def __reduce__(self):
         return PieceTransducer, (self.pieces,)
 
-    def _merged(self, text: str) -> list[str]:
-        parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                k = self.ids.get(parts[i] + parts[i + 1])
-                if k is not None and (best is None or self.pieces[k][1] > best):
-                    best, at = self.pieces[k][1], i
-            if at < 0:
-                return parts
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    def _parts(self, piece: str) -> tuple[str, str] | None:
+        """The two pieces whose merge makes this one; none for single characters and for pieces that no merge makes."""
+        if piece not in self.made:
+            parts = list(piece)
+            while len(parts) > 2:
+                scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+                at = int(np.argmax(scores)) if len(scores) > 16 else scores.index(max(scores))
+                if scores[at] == -np.inf:
+                    break
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self.made[piece] = tuple(parts) if len(parts) == 2 else None
+        return self.made[piece]
 
     def _stands(self, left: str, right: str) -> bool:
-        return self._merged(left + right) == [left, right]
+        """Whether the border between two pieces outlasts merging.
+
+        Goes back in time: the piece made last is taken apart, and the parts that
+        then touch must not have had a better merge with each other.
+        """
+        scores, earlier = self.scores, -np.inf
+        made = lambda piece: scores[piece] if len(piece) > 1 else np.inf
+        a, b, tie = made(left), made(right), False
+        while True:
+            joined = scores.get(left + right)
+            if joined is not None and (joined > earlier or tie and joined == earlier):
+                return False
+            if len(left) == 1 and len(right) == 1:
+                return True
+            # Of equally good merges the left one comes first.
+            tie = len(left) == 1 or len(right) > 1 and b <= a
+            parts = self._parts(right if tie else left)
+            if parts is None:
+                return False
+            if tie:
+                earlier, right = b, parts[0]
+                b = made(right)
+            else:
+                earlier, left = a, parts[1]
+                a = made(left)
 
     def _weightless(self, word: str) -> list[str] | None:
         """A path without weight, found by following the longest arcs first; no other path can be lighter."""
-        ids, lengths, free, single = self.ids, self.lengths, self.free, (1,)
+        ids, lengths, free = self.ids, self._lengths, self.free
         end, at, last, dead, trail = len(word), 0, "", set(), []
-        options = iter(lengths.get(word[:2], single))
+        options = iter(lengths(word[:4]))
         while True:
             for n in options:
                 to = at + n
                 piece = word[at:to]
-                if to <= end and (n == 1 or piece in ids) and (not last or free(last, piece)) and not (dead and (to, piece) in dead):
+                if (n < 5 or to <= end and piece in ids) and (not last or free(last, piece)) and not (dead and (to, piece) in dead):
                     trail.append((at, last, options))
                     if to == end:
                         return [t[1] for t in trail[1:]] + [piece]
-                    at, last, options = to, piece, iter(lengths.get(word[to : to + 2], single))
+                    at, last, options = to, piece, iter(lengths(word[to : to + 4]))
                     break
             else:
                 if not trail:
@@ -92,8 +119,17 @@ class PieceTransducer:
 
     def _arcs(self, word: str, at: int) -> list[int]:
         """Lengths of the pieces that begin here, longest first; a single character always does."""
-        found = self.lengths.get(word[at : at + 2], (1,))
-        return [n for n in found if n == 1 or at + n <= len(word) and word[at : at + n] in self.ids]
+        return [n for n in self._lengths(word[at : at + 4]) if n < 5 or at + n <= len(word) and word[at : at + n] in self.ids]
+
+    def _lengths(self, head: str) -> tuple[int, ...]:
+        """Lengths that a piece can have where the next characters are ``head``, longest first; up to 4 they are sure."""
+        found = self.heads.get(head)
+        if found is None:
+            if len(self.heads) > MEMO_WORDS:
+                self.heads.clear()
+            short = [n for n in (3, 2) if n <= len(head) and head[:n] in self.ids]
+            found = self.heads[head] = (*self.starts.get(head, ()), *short, 1)
+        return found
 
     def path(self, word: str) -> list[str]:
         """Pieces of the lightest path through the word; unknown characters stand alone."""
