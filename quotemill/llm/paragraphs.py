@@ -35,7 +35,7 @@ LEAST_WORDS = 5
 #: Repeated paragraphs next to each other are removed from this many words on.
 PASSAGE_WORDS = 18
 TILE_ROWS = 512
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 STOP = np.isin(np.arange(256), list(b".!?"))
 BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be undone

@@ -88,7 +88,7 @@ def fingerprint_links(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
             for k in range(batch.num_rows):
                 ids_l, fp_l, ids_r, fp_r = (c[k].values.to_numpy() for c in cols)
                 ids = np.concatenate([ids_l, ids_r])
-                nodes, roots = spanning_stars(np.bitwise_count(fp_l[:, None] ^ fp_r[None, :]) <= radius)
+                nodes, roots = spanning_stars(np.bitwise_count((fp_l[:, None] ^ fp_r[None, :]).view(np.uint64)) <= radius)
                 a.append(ids[nodes])
                 b.append(ids[roots])
             yield edge_batch(a, b)
