@@ -9,12 +9,13 @@ frames are plain explodes of that column.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotemill.functions import html_tables as _html
-from quotemill.functions.text import contains_any, strip
+from quotemill.functions.text import contains_any
 
 # Watchlist used where the rules fix it rather than read it from a table:
 # the seven agricultural commodity terms, lower-case.
@@ -55,25 +56,17 @@ def _ship_parser_by_value() -> None:
     global _registered
     if _registered:
         return
-    try:
-        from pyspark import cloudpickle
-
-        cloudpickle.register_pickle_by_value(_html)
-    except Exception:  # workers import the installed package instead
-        pass
+    cloudpickle.register_pickle_by_value(_html)
     _registered = True
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a tiny, unsplittable input at least one partition per core before parsing.
+    """Deal the pages of a scan of one single split over the cores before parsing.
 
-    A large scan already has many partitions and passes through unchanged,
-    so page bodies are only redistributed when there are few of them.
+    A split has at most ``spark.sql.files.maxPartitionBytes``, which bounds what this
+    moves; any larger scan is parsed where it is read.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if df.rdd.getNumPartitions() == 1 else df
 
 
 def parse_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
@@ -84,7 +77,7 @@ def parse_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
     """
     _ship_parser_by_value()
     pages = spread(pages)
-    blank = pages.withColumn("blank", F.coalesce(strip("html") == "", F.lit(True)))
+    blank = pages.withColumn("blank", F.coalesce(~F.col("html").rlike(r"[^\s\p{Z}]"), F.lit(True)))
     in_names = blank.columns
     out_fields = [f for f in blank.schema.fields if keep_html or f.name != "html"]
     out_schema = T.StructType(out_fields + [T.StructField("tables", TABLES_TYPE)])

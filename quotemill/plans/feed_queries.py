@@ -16,6 +16,7 @@ from quotemill.operators import clean
 from quotemill.operators import headers as hdr
 from quotemill.operators.ordered import previous_in_order
 from quotemill.operators.stats import six_statistics
+from quotemill.session import new_run_dir
 from quotemill.sources.tables import read_feed, read_terms, table_path, watchlist
 
 TABLE = ["capture_id", "table_idx"]
@@ -207,6 +208,15 @@ def validated_tables(r: DataFrame, watch: list[str]) -> DataFrame:
 
 
 def feed_ingest(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Write the quotes of every accepted feed table, and the status of the others, and read the quotes back."""
+    root = new_run_dir(spark, "feed-ingest")
+    ingested_quotes(spark, data_dir, now).write.parquet(f"{root}/quotes")
+    feed_table_status(spark, data_dir).where("status != 'ok'").write.parquet(f"{root}/rejected")
+    return spark.read.parquet(f"{root}/quotes")
+
+
+def ingested_quotes(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Typed quotes of the feed tables that pass validation."""
     watch = watch_of(spark, data_dir)
     r = with_tables(stripped(feed_of(spark, data_dir)))
     ok = validated_tables(r, watch).where("passed").select(*TABLE)
@@ -216,16 +226,15 @@ def feed_ingest(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
 
 
 def feed_table_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per feed table: its validation counts and whether it was ingested."""
-    r = with_tables(stripped(feed_of(spark, data_dir)))
-    v = validated_tables(r, watch_of(spark, data_dir))
-    reason = (
-        F.when(F.col("passed"), F.lit("ok"))
-        .when(F.col("data_rows") < 1, F.lit("no_data"))
-        .when(~F.col("has_commodity_column"), F.lit("no_commodity_column"))
-        .otherwise(F.lit("too_few_watchlist_rows"))
-    )
-    return v.withColumn("status", reason)
+    """One row per feed table: its validation counts, whether it was ingested, and with how many rows."""
+    feed = feed_of(spark, data_dir)
+    filled = F.when(F.size("cells") > 0, F.col("row_idx"))
+    tables = feed.groupBy(*TABLE).agg(F.count_distinct(filled).alias("data_rows"))
+    checked = validated_tables(with_tables(stripped(feed)), watch_of(spark, data_dir)).select(*TABLE, "watch_rows")
+    rows = ingested_quotes(spark, data_dir).groupBy(*TABLE).agg(F.count("*").alias("ingested_rows"))
+    found = tables.join(checked, TABLE, "left").join(rows, TABLE, "left").fillna(0, ["watch_rows", "ingested_rows"])
+    status = F.when(F.col("data_rows") == 0, "no_data").when(F.col("watch_rows") < MIN_WATCH_ROWS, "few_matches").otherwise("ok")
+    return found.select(*TABLE, "data_rows", "watch_rows", status.alias("status"), "ingested_rows")
 
 
 def feed_snapshot_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,8 +260,9 @@ def header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     f = feed_of(spark, data_dir).where(F.col("table_idx") == 0)
-    caps = f.select("source", "capture_id", "captured", "headers").dropDuplicates(["capture_id"])
-    caps = caps.withColumn("ts", clean.capture_time(F.col("captured"))).where(F.col("ts").isNotNull())
+    # Any row of a capture may carry its time; the headers are the same on all.
+    caps = f.groupBy("source", "capture_id").agg(F.max(clean.capture_time(F.col("captured"))).alias("ts"), F.max("headers").alias("headers"))
+    caps = caps.where(F.col("ts").isNotNull())
     caps = caps.withColumn("names", hdr.package_names(F.col("headers")))
     caps = previous_in_order(caps, ["source"], ["ts", "capture_id"], ["capture_id", "names"], F.to_date("ts"))
     changed = F.col("prev_capture_id").isNotNull() & ~F.col("names").eqNullSafe(F.col("prev_names"))

@@ -20,7 +20,6 @@ from quotemill.operators.extract import DEFAULT_TERMS
 from quotemill.operators.ordered import previous_in_order
 from quotemill.sources.tables import (
     STORED_COLUMNS,
-    broadcast_if_small,
     read_stored,
     read_terms,
     table_path,
@@ -268,7 +267,7 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = terms.withColumn("key", F.lower(strip("term")))
     q = stored_of(spark, data_dir).where(F.col("commodity").isNotNull())
     q = q.select(name_key("commodity").alias("key"), "snapshot_id", "source").distinct()
-    hits = q.join(broadcast_if_small(keyed.select("key").distinct()), "key")
+    hits = q.join(keyed.select("key").distinct(), "key")
     per_key = hits.groupBy("key").agg(
         F.count_distinct("snapshot_id").alias("snapshots"), F.count_distinct("source").alias("sources")
     )
@@ -302,12 +301,16 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 
 def report_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshots the package dashboard cannot show: no rows left after dropping null commodities."""
-    q = stored_of(spark, data_dir)
-    per = q.groupBy("snapshot_id").agg(F.count_if(F.col("commodity").isNotNull()).alias("kept"))
-    return per.where(F.col("kept") == 0).select(
-        "snapshot_id", F.lit("empty").alias("status"), F.lit("no rows left after cleaning").alias("message")
+    """What the package dashboard can show of every stored snapshot, and the message it gives."""
+    shown = report_refresh(spark, data_dir).groupBy("snapshot_id").agg(F.count("*").alias("shown_rows"), F.max("scope").alias("status"))
+    found = stored_of(spark, data_dir).select("snapshot_id").distinct().join(shown, "snapshot_id", "left")
+    found = found.fillna({"shown_rows": 0, "status": "empty"})
+    status = F.col("status")
+    message = (
+        F.when(status == "empty", "Failed to process commodity data. Check logs for details.")
+        .when(status == "all", "No agricultural commodities found, showing all available data.").otherwise("")
     )
+    return found.select("snapshot_id", status.alias("status"), "shown_rows", message.alias("message"))
 
 
 # -- reference SQL (DuckDB, tables registered as views under their names) --------------

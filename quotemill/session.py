@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,14 +30,14 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job-written tables.
 
-    Read from ``spark.checkpoint.dir``; falls back to the warehouse folder,
-    which is shared storage as well.  Never a machine-local temp folder.
+    Read from ``spark.checkpoint.dir`` or the folder given to ``setCheckpointDir``.
+    There is no default: executors could not see each other's local folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_quotemill")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 

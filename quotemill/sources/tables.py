@@ -84,10 +84,6 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
-# Hard upper bound on a watchlist read into an expression; a list this
-# long is a configuration error, not a watchlist.
-MAX_WATCH_TERMS = 10_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -115,33 +111,11 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATE_SCHEMA).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_WATCH_TERMS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The bound is checked with a count capped at ``max_rows + 1``, so a table
-    that grows with the data falls back to a shuffled join instead of being
-    copied to every executor.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def watchlist(terms: DataFrame, list_name: str = "agri") -> list[str]:
     """Terms of one watchlist, stripped, lower-cased and distinct.
 
-    A watchlist is a small parameter table; it is read once into a literal
-    set (Catalyst turns ``isin`` on it into a hash lookup).  Its size is
-    checked so that a wrong table can never be pulled onto the driver.
+    Watchlists are settings kept in a table; Catalyst turns ``isin`` on one into
+    a hash lookup.
     """
-    rows = (
-        terms.where(F.col("list_name") == list_name)
-        .select(F.lower(strip("term")).alias("t"))
-        .where(F.col("t").isNotNull())
-        .distinct()
-        .limit(MAX_WATCH_TERMS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_WATCH_TERMS:
-        raise ValueError(f"watchlist {list_name!r} has more than {MAX_WATCH_TERMS} terms")
-    return sorted(r.t for r in rows)
+    keyed = terms.where(F.col("list_name") == list_name).select(F.lower(strip("term")).alias("t"))
+    return sorted(r.t for r in keyed.where(F.col("t").isNotNull()).distinct().collect())

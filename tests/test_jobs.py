@@ -228,3 +228,37 @@ def test_history_reruns_across_dates_add_nothing(spark):
         dt.date(2025, 5, 5),
         dt.date(2025, 5, 6),
     ]
+
+
+def _stored(spark, rows):
+    from quotemill.sources.tables import STORED_SCHEMA
+
+    names = [f.name for f in STORED_SCHEMA.fields]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], STORED_SCHEMA)
+
+
+def test_csv_snapshots_keep_spaces_at_the_edges(spark, tmp_path):
+    from quotemill.sources import snapshot_csv
+    from quotemill.sources.tables import SNAPSHOT_SCHEMA
+
+    row = tuple(" Grains  " if f.name == "commodity" else None for f in SNAPSHOT_SCHEMA.fields)
+    snapshot_csv.write_csv(spark.createDataFrame([row], SNAPSHOT_SCHEMA), str(tmp_path / "csv"))
+    assert snapshot_csv.read_csv(spark, str(tmp_path / "csv")).first()["commodity"] == " Grains  "
+
+
+def test_one_failing_table_is_reported_and_the_others_are_written(spark, monkeypatch):
+    from quotemill.plans import publish
+    from quotemill.sources import jdbc
+
+    url, props = publish.jdbc_target(spark, "quotemill_failing")
+    rows = _stored(spark, [{"snapshot_id": 1, "source": s, "commodity": "Corn", "price": 2.0} for s in ("http://a.test/x y", "http://b.test/", "c")])
+    rows = rows.select("source", *publish.STORED_COLUMNS)
+    right = jdbc.replace_table
+    monkeypatch.setattr(jdbc, "replace_table", lambda df, u, name, p: "refused" if "B_TEST" in name else right(df, u, name, p))
+    run = publish.publish_jdbc_per_source(rows, url, props)
+    assert run.errors == {"http://b.test/": "refused"}
+    monkeypatch.undo()
+    again = publish.publish_jdbc_per_source(rows.withColumn("price", rows["price"] + 1), url, props)
+    assert again.errors == {} and [r["price"] for r in publish.read_jdbc_per_source(spark, again, url, props).collect()] == [3.0] * 3
+    with pytest.raises(RuntimeError, match="refused"):
+        publish.report_failures(run.errors)

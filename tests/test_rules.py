@@ -223,19 +223,3 @@ def test_dedup_array_keeps_first_and_order(spark):
     df = spark.createDataFrame([(rows,)], "x array<struct<row_idx:int,k:string,v:double>>")
     out = df.select(clean.dedup_array(F.col("x"), ["k", "v"]).alias("y")).first().y
     assert [r.row_idx for r in out] == [0, 1, 4]
-
-
-def test_broadcast_only_within_bound(spark):
-    from quotemill.sources.tables import broadcast_if_small
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.range(5).withColumnRenamed("id", "k")
-        within = big.join(broadcast_if_small(small, max_rows=5), "k")
-        beyond = big.join(broadcast_if_small(small, max_rows=4), "k")
-        assert "BroadcastHashJoin" in within._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in beyond._jdf.queryExecution().executedPlan().toString()
-        assert within.count() == beyond.count() == 5
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
