@@ -1,8 +1,7 @@
 """Column helpers for the text rules shared by every job.
 
-All helpers build JVM-side expressions, so they stay inside whole-stage
-code generation and work both on plain columns and on lambda variables of
-higher-order functions such as ``F.transform``.
+All helpers build JVM-side expressions without Python, and work both on plain
+columns and on lambda variables of higher-order functions such as ``F.transform``.
 """
 
 from __future__ import annotations
@@ -109,15 +108,6 @@ def contains_any(c: Column, needles: list[str]) -> Column:
     return out
 
 
-def title_label(name: str) -> str:
-    """Title-case a column name word by word, words being runs of letters.
-
-    'price_usd' gives 'Price_Usd' and 'ytd' gives 'Ytd'.  Spark's ``initcap``
-    only splits on spaces, so labels are built in Python from the names.
-    """
-    return name.title()
-
-
 def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body`` (a Column -> Column function).
 

@@ -215,12 +215,13 @@ def feed_ingest(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     return spark.read.parquet(f"{root}/quotes")
 
 
-def ingested_quotes(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    """Typed quotes of the feed tables that pass validation."""
+def ingested_quotes(spark: SparkSession, data_dir: str, now=None, timed_only: bool = False) -> DataFrame:
+    """Typed quotes of the feed tables that pass validation; ``timed_only`` leaves out rows whose capture time does not parse."""
     watch = watch_of(spark, data_dir)
     r = with_tables(stripped(feed_of(spark, data_dir)))
     ok = validated_tables(r, watch).where("passed").select(*TABLE)
-    typed = package_typed(r.join(ok, TABLE, "left_semi"), now)
+    r = r.join(ok, TABLE, "left_semi")
+    typed = package_typed(r.where(clean.capture_time(F.col("captured")).isNotNull()) if timed_only else r, now)
     out = clean.dedup(typed, TABLE)
     return out.select("capture_id", "source", "table_idx", "row_idx", *QUOTE_COLUMNS[3:])
 
@@ -259,11 +260,18 @@ def header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = feed_of(spark, data_dir).where(F.col("table_idx") == 0)
-    # Any row of a capture may carry its time; the headers are the same on all.
-    caps = f.groupBy("source", "capture_id").agg(F.max(clean.capture_time(F.col("captured"))).alias("ts"), F.max("headers").alias("headers"))
-    caps = caps.where(F.col("ts").isNotNull())
-    caps = caps.withColumn("names", hdr.package_names(F.col("headers")))
+    """Captures whose first table is laid out unlike that of the source's previous capture.
+
+    A capture's time is the earliest that any of its rows carries.
+    """
+    first = F.col("table_idx") == 0
+    caps = feed_of(spark, data_dir).groupBy("source", "capture_id").agg(
+        F.min(clean.capture_time(F.col("captured"))).alias("ts"),
+        F.max(F.when(first, F.size("cells"))).alias("width"),
+        F.min(F.when(first, F.struct("row_idx", "headers"))).alias("top"),
+    )
+    caps = caps.where(F.col("ts").isNotNull() & F.col("top").isNotNull())
+    caps = caps.select("source", "capture_id", "ts", hdr.package_names(hdr.reconcile(F.col("top.headers"), F.col("width"))).alias("names"))
     caps = previous_in_order(caps, ["source"], ["ts", "capture_id"], ["capture_id", "names"], F.to_date("ts"))
     changed = F.col("prev_capture_id").isNotNull() & ~F.col("names").eqNullSafe(F.col("prev_names"))
     return caps.where(changed).select("source", "capture_id", "prev_capture_id", "names", "prev_names")

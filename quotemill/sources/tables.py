@@ -1,4 +1,4 @@
-"""Readers for the five input tables, always with a declared schema."""
+"""Readers for the input tables, always with a declared schema."""
 
 from __future__ import annotations
 
@@ -84,6 +84,27 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
+REGIONAL_SCHEMA = T.StructType([f for f in STORED_SCHEMA.fields if f.name in ("snapshot_id", "source", "commodity", "price", "timestamp")])
+
+RATES_SCHEMA = T.StructType(
+    [
+        T.StructField("rate_id", T.LongType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("usd", T.DoubleType()),
+    ]
+)
+
+FACTORS_SCHEMA = T.StructType(
+    [
+        T.StructField("factor_id", T.LongType()),
+        T.StructField("commodity", T.StringType()),
+        T.StructField("unit", T.StringType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("factor", T.DoubleType()),
+    ]
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -111,6 +132,19 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATE_SCHEMA).parquet(path)
 
 
+def read_regional(spark: SparkSession, path: str) -> DataFrame:
+    """Regional quotes with NaN prices read as null."""
+    return spark.read.schema(REGIONAL_SCHEMA).parquet(path).withColumn("price", nan_to_null("price"))
+
+
+def read_rates(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(RATES_SCHEMA).parquet(path)
+
+
+def read_factors(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(FACTORS_SCHEMA).parquet(path)
+
+
 def watchlist(terms: DataFrame, list_name: str = "agri") -> list[str]:
     """Terms of one watchlist, stripped, lower-cased and distinct.
 

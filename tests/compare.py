@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["quote_pages", "feed_rows", "stored_quotes", "watch_terms", "published_state"]
+TABLES = ["quote_pages", "feed_rows", "stored_quotes", "watch_terms", "published_state", "regional_quotes", "exchange_rates", "unit_factors"]
 
 
 def duck(data_dir: str):

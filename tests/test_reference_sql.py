@@ -2,7 +2,7 @@
 
 import pytest
 
-from quotemill.plans import feed_queries, page_queries, stored_queries
+from quotemill.plans import feed_queries, market_queries, page_queries, stored_queries
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -30,6 +30,8 @@ CASES = [
     (page_queries.stamp_capture_time, page_queries.STAMP_CAPTURE_TIME_SQL),
     (page_queries.late_pages, page_queries.LATE_PAGES_SQL),
     (page_queries.duplicate_pages, page_queries.DUPLICATE_PAGES_SQL),
+    (market_queries.change_correlation, market_queries.CHANGE_CORRELATION_SQL),
+    (market_queries.price_spread_by_currency, market_queries.PRICE_SPREAD_BY_CURRENCY_SQL),
     (feed_queries.header_variants, feed_queries.HEADER_VARIANTS_SQL),
     (feed_queries.fill_nulls_zero, feed_queries.FILL_NULLS_ZERO_SQL),
 ]
