@@ -262,3 +262,22 @@ def test_one_failing_table_is_reported_and_the_others_are_written(spark, monkeyp
     assert again.errors == {} and [r["price"] for r in publish.read_jdbc_per_source(spark, again, url, props).collect()] == [3.0] * 3
     with pytest.raises(RuntimeError, match="refused"):
         publish.report_failures(run.errors)
+
+
+def test_every_target_is_tried_and_reported(spark):
+    root = new_run_dir(spark, "test-outcomes")
+    database = publish.embedded_jdbc("o" + uuid.uuid4().hex[:8])
+    refusing = ("jdbc:derby:memory:nowhere;create=false", {"driver": publish.DERBY_DRIVER})
+    rows = _stored(spark, [{"source": s, "commodity": "Corn", "price": 2.0} for s in ("a", "b", "b", "c")]).select("source", *publish.STORED_COLUMNS)
+    targets = {
+        "a": publish.SourceTargets(f"{root}/a", *refusing),
+        "b": publish.SourceTargets("refused://nowhere/b", *database),
+        "c": publish.SourceTargets(f"{root}/c", *database),
+    }
+    for _ in range(2):  # a second run replaces what the first one wrote
+        found = publish.publish_outcomes(rows, targets).collect()
+        assert {(r["source"], r["target"]): (r["status"], r["rows"]) for r in found} == {
+            ("a", "csv"): ("written", 1), ("a", "jdbc"): ("failed", None), ("b", "csv"): ("failed", None),
+            ("b", "jdbc"): ("written", 2), ("c", "csv"): ("written", 1), ("c", "jdbc"): ("written", 1),
+        }
+        assert all((r["error"] is None) == (r["status"] == "written") for r in found)
