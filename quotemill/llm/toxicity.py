@@ -29,7 +29,12 @@ THRESHOLD = 0.3
 STEMS = (4, 5, 6)
 WORD = re.compile(r"[^\W\d_]+")
 INSULTS = "idiot moron loser scum trash stupid disgusting pathetic clown worthless imbecile dumbass bastard vermin".split()
-PATTERNS = [r"\b(?:kill|hang|hurt)\s+(?:yourself|yourselves)\b", r"\bshut\s+up\b", r"\byou(?:'re| are)\s+(?:an?\s+|such an?\s+)?(?:" + "|".join(INSULTS) + r")\b"]
+#: Patterns over lower-cased texts, each with the words of which a match holds at least one.
+PATTERNS = [
+    (["yourself", "yourselves"], re.compile(r"\b(?:kill|hang|hurt)\s+(?:yourself|yourselves)\b")),
+    (["shut"], re.compile(r"\bshut\s+up\b")),
+    (INSULTS, re.compile(r"\byou(?:'re| are)\s+(?:an?\s+|such an?\s+)?(?:" + "|".join(INSULTS) + r")\b")),
+]
 
 
 def distinct_words(text: str | None) -> set[str]:
@@ -52,27 +57,26 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def features(self, text: str | None, memo: dict[str, tuple[int, ...]] | None = None) -> np.ndarray:
+    def __post_init__(self):
+        self.index = {m: i for i, (m, _) in enumerate(self.markers)}
+        self.least = np.array([n for _, n in self.markers])
+        #: Any word that a marker covers begins like that marker.
+        self.heads = {m.rstrip("*")[: STEMS[0]] for m in self.index}
+
+    def features(self, text: str | None) -> np.ndarray:
         """Votes of all voters, then how much of the text the markers cover."""
-        memo = {} if memo is None else memo
-        if len(memo) > 50_000:
-            memo.clear()
+        text = (text or "").lower()
         words, counts, covered = distinct_words(text), np.zeros(len(self.markers)), 0
-        for w in words:
-            hit = memo.get(w)
-            if hit is None:
-                keys = {w, *(w[:n] + "*" for n in STEMS if len(w) > n)}
-                hit = memo[w] = tuple(i for i, (m, _) in enumerate(self.markers) if m in keys)
-            if hit:
-                covered += 1
-                for i in hit:
-                    counts[i] += 1
-        fixed = [float(not words.isdisjoint(INSULTS)), *(float(bool(re.search(p, text or "", re.I))) for p in PATTERNS)]
-        votes = counts >= np.array([n for _, n in self.markers])
-        return np.concatenate([votes, fixed, [np.log1p(covered), 20 * covered / max(20, len(words))]])
-
-    def score(self, text: str | None, memo: dict | None = None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.features(text, memo) @ self.weights + self.bias, -30, 30))))
+        heads, n = self.heads, STEMS[0]
+        for w in [w for w in words if w[:n] in heads]:
+            hit = [self.index[k] for k in marker_counts({w}) if k in self.index]
+            covered += bool(hit)
+            counts[hit] += 1
+        fixed = [float(not words.isdisjoint(INSULTS)), *(float(not words.isdisjoint(some) and bool(p.search(text))) for some, p in PATTERNS)]
+        return np.concatenate([counts >= self.least, fixed, [np.log1p(covered), 20 * covered / max(20, len(words))]])
+
+    def score(self, text: str | None) -> float:
+        return float(1 / (1 + np.exp(-np.clip(self.features(text) @ self.weights + self.bias, -30, 30))))
 
 
 def find_markers(sample: DataFrame) -> list[tuple[str, int]]:
@@ -151,8 +155,7 @@ def fit_toxicity(labelled: DataFrame, docs: DataFrame, id_col: str = "doc_id", l
 
     @arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        memo: dict = {}
-        return pa.array([model.features(t.as_py(), memo) for t in texts], pa.list_(pa.float64()))
+        return pa.array([model.features(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
     found = sample.select("toxic", features("text").alias("x")).toPandas()
     n = len(model.markers) + 1 + len(PATTERNS)
@@ -171,7 +174,6 @@ def toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
 
     @arrow_udf("double")
     def run(texts: pa.Array) -> pa.Array:
-        memo: dict = {}
-        return pa.array([model.score(t.as_py(), memo) for t in texts], pa.float64())
+        return pa.array([model.score(t.as_py()) for t in texts], pa.float64())
 
     return run((F.col(text) if isinstance(text, str) else text).cast("string"))
