@@ -97,9 +97,16 @@ def heading_flag(heading: Column) -> Column:
     return contains_any(heading, AGRI_HEADING_MARKS)
 
 
-def term_score(rows: Column, terms: list[str]) -> Column:
+def term_array(terms: list[str] | Column) -> Column:
+    """Watch terms as an array column; given as a column, they may differ from row to row."""
+    if isinstance(terms, Column):
+        return terms
+    return F.array(*[F.lit(x) for x in terms]) if terms else F.array().cast("array<string>")
+
+
+def term_score(rows: Column, terms: list[str] | Column) -> Column:
     """Number of (row, term) pairs whose term occurs in the row's lower-cased markup."""
-    t = F.array(*[F.lit(x) for x in terms]) if terms else F.array().cast("array<string>")
+    t = term_array(terms)
     return F.aggregate(
         rows,
         F.lit(0).cast("long"),

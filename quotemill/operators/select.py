@@ -10,18 +10,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import let
-from quotemill.operators.extract import heading_flag, term_score
+from quotemill.operators.extract import heading_flag, term_array, term_score
 
 MIN_BEST_SCORE = 2
 
 
-def scored_tables(tables: Column, terms: list[str]) -> Column:
-    """table_idx, flagged and score of every table of a page."""
+def scored_tables(tables: Column, terms: list[str] | Column, use_headings: bool | Column = True) -> Column:
+    """table_idx, flagged and score of every table of a page; no table is flagged unless ``use_headings``."""
     return F.transform(
         tables,
         lambda t: F.struct(
             t["table_idx"].alias("table_idx"),
-            heading_flag(t["heading"]).alias("flagged"),
+            (heading_flag(t["heading"]) & F.lit(use_headings)).alias("flagged"),
             term_score(t["rows"], terms).alias("score"),
         ),
     )
@@ -55,7 +55,7 @@ def best_score(scored: Column, min_score: int = MIN_BEST_SCORE) -> Column:
 
 
 def _term_in_cells(rows: Column, terms: list[str]) -> Column:
-    t = F.array(*[F.lit(x) for x in terms]) if terms else F.array().cast("array<string>")
+    t = term_array(terms)
     return F.exists(
         rows,
         lambda r: F.exists(

@@ -16,7 +16,7 @@ from quotemill.operators import clean
 from quotemill.operators import headers as hdr
 from quotemill.operators.ordered import previous_in_order
 from quotemill.operators.stats import six_statistics
-from quotemill.session import new_run_dir
+from quotemill.session import ensure_checkpoint_dir, new_run_dir
 from quotemill.sources.tables import read_feed, read_terms, table_path, watchlist
 
 TABLE = ["capture_id", "table_idx"]
@@ -285,7 +285,9 @@ def heavy_commodities(spark: SparkSession, data_dir: str, share: float = HEAVY_S
     """
     r = records(feed_of(spark, data_dir)).withColumn("c", _cell("commodity")).where(F.col("c").isNotNull())
     counts = r.groupBy(name_key("c").alias("name_key")).agg(F.count(F.lit(1)).alias("n"))
-    total = r.count()
+    ensure_checkpoint_dir(spark)
+    counts = counts.checkpoint()  # one row per name, read for the total and again for the result
+    total = counts.agg(F.sum("n")).first()[0] or 0
     out = counts.where(F.col("n") >= F.lit(share * total)).select("name_key", F.col("n").cast("double").alias("rows_est"))
     return out
 

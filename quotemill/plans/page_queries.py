@@ -39,15 +39,13 @@ def _tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured pages, each fetch once, without error responses."""
-    return snap.scan(pages_of(spark, data_dir)).dropDuplicates(["page_id"])
+    return snap.single_pages(snap.scan(pages_of(spark, data_dir)))
 
 
 def html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = explode_tables(snap.parsed_pages(snap.single_pages(snap.scan(pages_of(spark, data_dir)))), "page_id")
     rows = F.transform("rows", lambda r: F.struct(r["cells"].alias("cells"), r["markup"].alias("markup")))
-    return t.select("page_id", "table_idx", "heading", "header_texts", rows.alias("rows")).dropDuplicates(
-        ["page_id", "table_idx"]
-    )
+    return t.select("page_id", "table_idx", "heading", "header_texts", rows.alias("rows"))
 
 
 def table_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,13 +219,6 @@ def snapshot_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("page_id", "status", "rows", snap.status_message(F.col("status")).alias("message"))
 
 
-def page_status_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = status_frame(spark, data_dir)
-    return s.where(F.col("status") != "ok").select(
-        "page_id", "url", "fetched_at", "http_status", F.col("status").alias("reason")
-    )
-
-
 def profile_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Script and package choice and row count per page, from one parse of each page."""
     pages = snap.scan(pages_of(spark, data_dir)).where(F.col("html").isNotNull())
@@ -251,15 +242,6 @@ def profile_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- snapshots and their report series -----------------------------------------
 
 
-def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Package-rule snapshot rows of every page (the rows the ingest job publishes)."""
-    return ingest_rows(spark, data_dir)
-
-
-def ingest_snapshot_script(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_rows_script(spark, data_dir)
-
-
 def _shown_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, the quotes a chart shows: the watchlist rows if any, else all, in row order.
 

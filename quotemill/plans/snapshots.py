@@ -9,13 +9,16 @@ Only the compact quote rows cross the single shuffle; page bodies never do.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import let, name_key
 from quotemill.operators import clean, headers as hdr
-from quotemill.operators.extract import DEFAULT_TERMS, data_rows, parse_pages
+from quotemill.operators.extract import DEFAULT_TERMS, data_rows, parse_pages, term_array
 from quotemill.operators.select import best_score, header_fallback, scored_tables
+from quotemill.session import new_run_dir
 
 MIN_WATCH_ROWS = 2
 
@@ -26,6 +29,20 @@ def is_error(status: Column) -> Column:
     return F.coalesce(status.between(400, 599), F.lit(False))
 
 
+def single_pages(pages: DataFrame) -> DataFrame:
+    """Every page once, with only the bodies of repeated pages shuffled.
+
+    The ids that repeat are written to a table of their own first.  Spark knows its size,
+    and joins pages with it where they are read if it is small.
+    """
+    spark = pages.sparkSession
+    path = new_run_dir(spark, "repeated-pages")
+    pages.groupBy("page_id").agg(F.count("*").alias("n")).where("n > 1").select("page_id").write.parquet(path)
+    repeated = spark.read.schema("page_id long").parquet(path)
+    copies = pages.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"])
+    return pages.join(repeated, "page_id", "left_anti").unionByName(copies).select(*pages.columns)
+
+
 def scan(pages: DataFrame) -> DataFrame:
     """Pages that are not error responses (status null or outside 400-599)."""
     return pages.where(~is_error(F.col("http_status")))
@@ -50,9 +67,9 @@ def parsed_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
     return out.withColumn("error", is_error(F.col("http_status")))
 
 
-def watch_hits(rows: Column, commodity_pos: Column, watch: list[str]) -> Column:
+def watch_hits(rows: Column, commodity_pos: Column, watch: list[str] | Column) -> Column:
     """Number of data rows whose commodity cell's name, lower-cased, is a watchlist term."""
-    w = F.array(*[F.lit(x) for x in watch]) if watch else F.array().cast("array<string>")
+    w = term_array(watch)
     return F.size(
         F.filter(
             rows,
@@ -91,12 +108,30 @@ PACKAGE_FIELDS = [
 QUOTE_VALUES = ["commodity", "price", "change", "timestamp", "extras"]
 
 
-def package_pages(parsed: DataFrame, watch: list[str], score_terms: list[str] = DEFAULT_TERMS) -> DataFrame:
+def package_pages(
+    parsed: DataFrame, watch: list[str] | Column, score_terms: list[str] | Column = DEFAULT_TERMS, use_headings: bool | Column = True
+) -> DataFrame:
     """One row per page with the package choice, its reconciled table and validation."""
-    return with_page_struct(parsed, package_struct(watch, score_terms), PACKAGE_FIELDS)
+    return with_page_struct(parsed, package_struct(watch, score_terms, use_headings), PACKAGE_FIELDS)
+
+
+LISTS = "array<struct<list_name:string,terms:array<string>>>"
+
+
+def package_pages_by_list(parsed: DataFrame, lists: dict[str, list[str]]) -> DataFrame:
+    """One row per page and watchlist (``list_name``), with the table that the list's own terms choose.
+
+    Section headings speak for tables of the agricultural list alone.  The lists are rows
+    beside each page, so pages are parsed once and the plan does not grow with the lists.
+    """
+    rows = json.dumps([{"list_name": name, "terms": terms} for name, terms in lists.items()])
+    listed = parsed.select("*", F.explode(F.from_json(F.lit(rows), LISTS)).alias("list")).select(*parsed.columns, "list.*")
+    return package_pages(listed, F.col("terms"), F.col("terms"), F.col("list_name") == "agri")
 
 
-def package_struct(watch: list[str], score_terms: list[str] = DEFAULT_TERMS) -> Column:
+def package_struct(
+    watch: list[str] | Column, score_terms: list[str] | Column = DEFAULT_TERMS, use_headings: bool | Column = True
+) -> Column:
     """Per-page package result as one struct over the page's ``tables`` column.
 
     Adds: n_tables, chosen (struct table_idx, score), rows (data-row cells),
@@ -128,7 +163,7 @@ def package_struct(watch: list[str], score_terms: list[str] = DEFAULT_TERMS) ->
             ),
         )
 
-    return let(best_score(scored_tables(tables, score_terms)), with_table)
+    return let(best_score(scored_tables(tables, score_terms, use_headings)), with_table)
 
 
 def _package_fields(chosen, t, width, headers, names, roles, watch) -> Column:

@@ -145,6 +145,13 @@ def read_factors(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACTORS_SCHEMA).parquet(path)
 
 
+def watchlists(terms: DataFrame) -> dict[str, list[str]]:
+    """Every watchlist by name: its terms stripped, lower-cased and distinct, without empty ones."""
+    keyed = terms.select("list_name", F.lower(strip("term")).alias("t"))
+    lists = keyed.groupBy("list_name").agg(F.array_sort(F.collect_set(F.when(F.col("t") != "", F.col("t")))).alias("terms"))
+    return {r["list_name"]: r["terms"] for r in lists.orderBy("list_name").collect()}
+
+
 def watchlist(terms: DataFrame, list_name: str = "agri") -> list[str]:
     """Terms of one watchlist, stripped, lower-cased and distinct.
 

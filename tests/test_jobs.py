@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.plans import publish
+from quotemill.plans import page_queries, publish, snapshots
 from quotemill.session import new_run_dir
 from quotemill.sources import jdbc, snapshot_csv
 from quotemill.sources.tables import PAGES_SCHEMA, SNAPSHOT_SCHEMA, STATE_SCHEMA
@@ -97,6 +97,60 @@ def test_ingest_job_writes_every_output(spark):
     assert not run.errors
 
 
+# A made-up page with a metals table after the agricultural one.
+TWO_SECTORS = GOOD + (
+    "<h2>Metals</h2><table><tr><th>Metals</th><th>Price</th></tr>"
+    "<tr><td>Gold</td><td>3,300.5</td></tr><tr><td>Silver</td><td>33.1</td></tr></table>"
+)
+
+
+def test_ingest_by_list_publishes_each_lists_own_table(spark):
+    root = new_run_dir(spark, "test-lists")
+    url, props = publish.embedded_jdbc("l" + uuid.uuid4().hex[:8])
+    pages = pages_df(spark, [page(1, 0, TWO_SECTORS), page(1, 0, TWO_SECTORS), page(2, 30, GOOD), page(3, 60, None)])
+    run = publish.run_ingest_by_list(pages, {"agri": WATCH, "metals": ["gold", "silver"], "none": []}, root, url, props)
+    quotes = spark.read.parquet(run.quotes)
+    found = sorted((q.list_name, q.page_id, q.row_idx, q.commodity.split()[0], q.price) for q in quotes.collect())
+    agri = [(0, "Corn", 1204.5), (1, "Wheat", 5.1), (2, "Rice", None)]
+    assert found == [("agri", p, *q) for p in (1, 2) for q in agri] + [("metals", 1, 0, "Gold", 3300.5), ("metals", 1, 1, "Silver", 33.1)]
+    stats = {(r.list_name, r.page_id): r.total_commodities for r in spark.read.parquet(run.statistics).collect()}
+    assert stats == {("agri", 1): 3, ("agri", 2): 3, ("metals", 1): 2}
+    status = {(r.list_name, r.page_id): r.status for r in spark.read.parquet(run.status).collect()}
+    assert status == {
+        ("agri", 3): "no_html", ("metals", 2): "no_match", ("metals", 3): "no_html",
+        ("none", 1): "no_match", ("none", 2): "no_match", ("none", 3): "no_html",
+    }
+    assert {n: jdbc.read_table(spark, url, t, props).count() for n, t in run.list_tables.items()} == {"agri": 3, "metals": 2}
+    assert spark.read.options(**snapshot_csv.CSV_OPTIONS).csv(run.csv).groupBy("list_name").count().count() == 2
+    assert not run.errors
+
+
+def test_ingest_by_list_gives_the_agricultural_list_its_usual_rows(spark, sf_small):
+    columns = ["page_id", "url", "row_idx", "commodity", "price", "change", "timestamp", "extras"]
+    listed = publish.ingest_snapshot_by_list(spark, sf_small)
+    agri, usual = (sorted(map(repr, q.select(*columns).collect())) for q in (listed.where("list_name = 'agri'"), page_queries.ingest_rows(spark, sf_small)))
+    assert agri == usual and agri
+    assert listed.select("list_name").distinct().count() > 1
+
+
+def test_repeated_pages_are_kept_once_and_others_are_not_shuffled(spark):
+    pages = pages_df(spark, [page(1, 0, GOOD), page(1, 0, GOOD), page(2, 5, None), page(3, 9, "")])
+    single = snapshots.single_pages(pages)
+    assert sorted((r.page_id, r.html) for r in single.collect()) == [(1, GOOD), (2, None), (3, "")]
+    plan = single._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_latest_version_reads_the_newest_before_a_batch(spark):
+    root = new_run_dir(spark, "test-versions")
+    assert jobs.latest_version(spark, root) is None
+    for version in (2, 9, 10):
+        spark.range(version).write.parquet(f"{root}/version={version}")
+    assert jobs.latest_version(spark, root).count() == 10
+    assert jobs.latest_version(spark, root, before=10).count() == 9
+    assert jobs.latest_version(spark, root, before=2) is None
+
+
 def test_state_merge_is_idempotent(spark):
     state = spark.createDataFrame(
         [
@@ -247,7 +301,7 @@ def test_csv_snapshots_keep_spaces_at_the_edges(spark, tmp_path):
 
 
 def test_one_failing_table_is_reported_and_the_others_are_written(spark, monkeypatch):
-    from quotemill.plans import publish
+    from quotemill.plans import page_queries, publish, snapshots
     from quotemill.sources import jdbc
 
     url, props = publish.jdbc_target(spark, "quotemill_failing")
