@@ -17,7 +17,7 @@ def _data_root() -> str:
 def spark():
     s = local_session(cores=4, shuffle_partitions=8, app="quotemill-tests")
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quotemill-tests-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotemill-tests-"))
     yield s
 
 
