@@ -26,7 +26,7 @@ from pyspark.sql.functions import arrow_udf
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Different words whose path, and pairs of pieces whose border, a worker remembers.
-MEMO_WORDS, MEMO_PAIRS = 100_000, 150_000
+MEMO_WORDS, MEMO_PAIRS = 200_000, 150_000
 
 
 class PieceTransducer:
@@ -171,9 +171,8 @@ class PieceTransducer:
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
         memo = self.memo
-        for w in words:
-            if w not in memo:
-                memo[w] = self.word_ids(w)
+        for w in set(words).difference(memo):
+            memo[w] = self.word_ids(w)
         return b"".join(map(memo.__getitem__, words))
 
     def decode(self, ids) -> str:
