@@ -3,16 +3,19 @@
 1. Vectors that share a few signs of random projections start as each other's neighbours.
 2. In each round every vector introduces its neighbours, and those that name it, to
    each other: a neighbour of a neighbour is likely a neighbour.
-3. Links over the threshold join vectors into components.  A vector whose whole list
-   is over it may have more links than the list holds, so lists are enlarged to the
-   component, which is compared in tiles of bounded size.
-4. A sample of vectors compared with all others audits the recall; more rounds
+3. A list filled by near copies has no room for links to other groups.  So each round also
+   draws new projections and joins all links among vectors with equal signs, whatever
+   their number.  Rounds follow until one joins nothing new.
+4. Links over the threshold join vectors into components, and each component is
+   compared with itself in tiles of bounded size to count the links.
+5. A sample of vectors compared with all others audits the recall; more rounds
    follow while it is too low.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.common import kept
-from quotemill.llm.components import components
+from quotemill.llm.components import components, edge_batch, spanning_stars
 
 MIN_COSINE = 0.93
 NEIGHBOURS = 10
@@ -70,23 +73,57 @@ def gathered(rows: DataFrame, *keys: str) -> DataFrame:
     return split.groupBy(*keys, "part").agg(F.collect_list("id").alias("ids"), F.collect_list("vector").alias("vectors"))
 
 
-def start_edges(vectors: DataFrame, rows: int, size: int) -> DataFrame:
-    """First neighbours: nearest ones among vectors with equal label and equal signs of random projections."""
-    signs = max(0, int(np.log2(max(1, rows / START_ROWS))))
-    planes = np.random.default_rng(5).standard_normal((START_TABLES * signs, size))
+def sign_count(rows: int) -> int:
+    """Projections that split ``rows`` vectors into buckets of about START_ROWS."""
+    return max(0, int(np.log2(max(1, rows / START_ROWS))))
+
+
+def table_count(rows: int, least: float) -> int:
+    """Tables in which two vectors with cosine ``least`` share a bucket at least once with a chance of LEAST_RECALL."""
+    together = (1 - math.acos(least) / math.pi) ** sign_count(rows)
+    return START_TABLES if together > LEAST_RECALL else max(START_TABLES, math.ceil(math.log(1 - LEAST_RECALL) / math.log(1 - together)))
+
+
+def sign_buckets(vectors: DataFrame, rows: int, size: int, tables: int, seed: int) -> DataFrame:
+    """(ids, vectors) lists of vectors with equal label and equal signs of random projections, for each of ``tables`` draws."""
+    signs = sign_count(rows)
+    planes = np.random.default_rng(seed).standard_normal((tables * signs, size))
 
     def buckets(batches):
         for batch in batches:
             m = matrix(batch.column(2))
-            bits = (m @ planes.T > 0).reshape(len(m), START_TABLES, signs)
-            codes = (bits * (1 << np.arange(signs))).sum(axis=2) * START_TABLES + np.arange(START_TABLES)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(m) + 1, dtype=np.int32) * START_TABLES), pa.array(codes.ravel().astype(np.int64)))
+            bits = (m @ planes.T > 0).reshape(len(m), tables, signs)
+            codes = (bits * (1 << np.arange(signs))).sum(axis=2) * tables + np.arange(tables)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(m) + 1, dtype=np.int32) * tables), pa.array(codes.ravel().astype(np.int64)))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["id", "label", "vector", "codes"])
 
     kind = vectors.schema
     coded = vectors.select("id", "label", "vector").mapInArrow(buckets, f"id long, label {kind['label'].dataType.simpleString()}, vector {kind['vector'].dataType.simpleString()}, codes array<long>")
-    grouped = gathered(coded.select("id", "vector", "label", F.explode("codes").alias("code")), "label", "code")
-    return grouped.select("ids", "vectors").mapInArrow(nearest_within, "a long, b long, cosine double")
+    return gathered(coded.select("id", "vector", "label", F.explode("codes").alias("code")), "label", "code").select("ids", "vectors")
+
+
+def start_edges(vectors: DataFrame, rows: int, size: int) -> DataFrame:
+    """First neighbours: the nearest ones within buckets."""
+    return sign_buckets(vectors, rows, size, START_TABLES, 5).mapInArrow(nearest_within, "a long, b long, cosine double")
+
+
+def bucket_links(vectors: DataFrame, rows: int, size: int, least: float, seed: int) -> DataFrame:
+    """Edges that connect whatever the links within newly drawn buckets connect."""
+
+    def join(batches):
+        for batch in batches:
+            a, b = [], []
+            for k in range(batch.num_rows):
+                ids, m = batch.column(0)[k].values.to_numpy(), matrix(batch.column(1)[k].values)
+                near = m @ m.T >= least
+                np.fill_diagonal(near, False)
+                nodes, roots = spanning_stars(near)
+                both = np.concatenate([ids, ids])
+                a.append(both[nodes])
+                b.append(both[roots])
+            yield edge_batch(a, b)
+
+    return sign_buckets(vectors, rows, size, table_count(rows, least), seed).where(F.size("ids") > 1).mapInArrow(join, "a long, b long")
 
 
 def best_edges(edges: DataFrame) -> DataFrame:
@@ -172,13 +209,16 @@ def vector_groups(table: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     vectors = classes.where(F.size("vector") == sizes["n"])
     first = start_edges(vectors, sizes["count"], sizes["n"])
     edges = kept(best_edges(first))
+    found, joined = None, 0
     for round_ in range(MOST_ROUNDS):
         edges = kept(best_edges(edges.unionByName(introduce(edges, vectors))))
+        links = edges.where(F.col("cosine") >= least - 1e-6).select("a", "b").unionByName(bucket_links(vectors, sizes["count"], sizes["n"], least, 100 + round_))
+        found = components(links if found is None else links.unionByName(found.toDF("a", "b")))
+        before, joined = joined, found.where("node != component").count()
         recall = audit(vectors, edges, least)
-        log.info("round %d: recall of linked vectors %.3f", round_ + 1, recall)
-        if recall >= LEAST_RECALL:
+        log.info("round %d: %d vectors joined to others, recall of linked vectors %.3f", round_ + 1, joined, recall)
+        if recall >= LEAST_RECALL and joined == before:
             break
-    found = components(edges.where(F.col("cosine") >= least - 1e-6))
     links = count_links(found, vectors, least)
     named = classes.join(found, F.col("id") == F.col("node"), "left").drop("node").join(links, "id", "left").select(
         "label", "vector", F.coalesce("component", "id").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
