@@ -66,10 +66,14 @@ def nearest_within(batches):
         yield _batch(out, EDGES)
 
 
-def gathered(rows: DataFrame, *keys: str) -> DataFrame:
-    """(ids, vectors) lists of at most about TILE_ROWS rows that are equal in ``keys``; fuller groups are cut up."""
+def gathered(rows: DataFrame, *keys: str, seed: int) -> DataFrame:
+    """(ids, vectors) lists of at most about TILE_ROWS rows that are equal in ``keys``; fuller groups are cut up.
+
+    Each group and seed deals its rows anew, so that rows kept apart once meet elsewhere,
+    and the parts of a large group of near copies are linked through the members they share.
+    """
     parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_ROWS).alias("parts"))
-    split = rows.join(parts, list(keys)).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    split = rows.join(parts, list(keys)).withColumn("part", F.pmod(F.xxhash64("id", *keys, F.lit(seed)), F.col("parts")))
     return split.groupBy(*keys, "part").agg(F.collect_list("id").alias("ids"), F.collect_list("vector").alias("vectors"))
 
 
@@ -99,7 +103,7 @@ def sign_buckets(vectors: DataFrame, rows: int, size: int, tables: int, seed: in
 
     kind = vectors.schema
     coded = vectors.select("id", "label", "vector").mapInArrow(buckets, f"id long, label {kind['label'].dataType.simpleString()}, vector {kind['vector'].dataType.simpleString()}, codes array<long>")
-    return gathered(coded.select("id", "vector", "label", F.explode("codes").alias("code")), "label", "code").select("ids", "vectors")
+    return gathered(coded.select("id", "vector", "label", F.explode("codes").alias("code")), "label", "code", seed=seed).select("ids", "vectors")
 
 
 def start_edges(vectors: DataFrame, rows: int, size: int) -> DataFrame:
@@ -133,12 +137,12 @@ def best_edges(edges: DataFrame) -> DataFrame:
     return lists.select("a", F.explode("best").alias("n")).select("a", "n.b", "n.cosine")
 
 
-def introduce(edges: DataFrame, vectors: DataFrame) -> DataFrame:
+def introduce(edges: DataFrame, vectors: DataFrame, seed: int) -> DataFrame:
     """New edges between vectors that are neighbours of the same one, in either direction."""
     named = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     own = edges.select("a", F.col("a").alias("b")).distinct()
     around = named.unionByName(own).join(vectors.select(F.col("id").alias("b"), "vector"), "b")
-    groups = gathered(around.select(F.col("a").alias("host"), F.col("b").alias("id"), "vector"), "host")
+    groups = gathered(around.select(F.col("a").alias("host"), F.col("b").alias("id"), "vector"), "host", seed=seed)
     return groups.select("ids", "vectors").mapInArrow(nearest_within, "a long, b long, cosine double")
 
 
@@ -211,7 +215,7 @@ def vector_groups(table: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     edges = kept(best_edges(first))
     found, joined = None, 0
     for round_ in range(MOST_ROUNDS):
-        edges = kept(best_edges(edges.unionByName(introduce(edges, vectors))))
+        edges = kept(best_edges(edges.unionByName(introduce(edges, vectors, round_))))
         links = edges.where(F.col("cosine") >= least - 1e-6).select("a", "b").unionByName(bucket_links(vectors, sizes["count"], sizes["n"], least, 100 + round_))
         found = components(links if found is None else links.unionByName(found.toDF("a", "b")))
         before, joined = joined, found.where("node != component").count()
