@@ -8,8 +8,8 @@
    their number.  Rounds follow until one joins nothing new.
 4. Links over the threshold join vectors into components, and each component is
    compared with itself in tiles of bounded size to count the links.
-5. A sample of vectors compared with all others audits the recall; more rounds
-   follow while it is too low.
+5. A sample of vectors compared with all others audits which share of the links stands
+   inside components; more rounds follow while it is too low, and an error if it stays so.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ from quotemill.llm.components import components, edge_batch, spanning_stars
 MIN_COSINE = 0.93
 NEIGHBOURS = 10
 START_TABLES, START_ROWS = 3, 256
-LEAST_RECALL, AUDIT_ROWS, MOST_ROUNDS = 0.98, 200, 6
+LEAST_RECALL, MOST_ROUNDS = 0.98, 12
+#: Vectors that the audit compares with all others: of those in a component, and of those still alone.
+AUDIT_JOINED, AUDIT_ALONE = 300, 1500
 TILE_ROWS = 1024
 log = logging.getLogger(__name__)
 
@@ -171,27 +173,40 @@ def count_links(found: DataFrame, vectors: DataFrame, least: float) -> DataFrame
     return pairs.mapInArrow(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def audit(vectors: DataFrame, edges: DataFrame, least: float) -> float:
-    """Share of the sampled vectors with any link to another that also have one in the graph; 1 if none has any."""
-    sample = vectors.orderBy(F.xxhash64("id", F.lit(3)), "id").limit(AUDIT_ROWS).select("id", "label", "vector").toPandas()
-    if not len(sample):
+def audit(vectors: DataFrame, found: DataFrame, least: float, seed: int = 0) -> float:
+    """Estimated share of links whose ends are in one component, as the mean over all vectors that have links; 1 if none has any."""
+    named = kept(vectors.join(found, F.col("id") == F.col("node"), "left").select("id", "label", "vector", "component"))
+    joined, alone = named.agg(F.count("component"), F.count("*") - F.count("component")).first()
+    pick = lambda rows, n: rows.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(n)
+    sample = pick(named.where("component is not null"), AUDIT_JOINED).unionByName(pick(named.where("component is null"), AUDIT_ALONE)).collect()
+    if not sample:
         return 1.0
-    m = np.stack(sample["vector"]).astype(np.float64)
-    m, ids, labels = m / np.linalg.norm(m, axis=1, keepdims=True), sample["id"].to_numpy(), sample["label"].to_numpy()
+    m = np.array([r["vector"] for r in sample], np.float64)
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    ids, own = np.array([r["id"] for r in sample]), np.array([r["component"] is not None for r in sample])
+    groups = np.array([r["component"] if r["component"] is not None else r["id"] for r in sample])
+    codes = {label: i for i, label in enumerate({r["label"] for r in sample})}
+    labels = np.array([codes[r["label"]] for r in sample])
 
     def search(batches):
-        hit = set()
+        links, inside = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
         for batch in batches:
-            if batch.num_rows:
-                near = m @ matrix(batch.column(2)).T >= least
-                near &= (labels[:, None] == batch.column(1).to_numpy(zero_copy_only=False)) & (ids[:, None] != batch.column(0).to_numpy())
-                hit.update(ids[near.any(axis=1)].tolist())
-        yield pa.RecordBatch.from_arrays([pa.array(sorted(hit), pa.int64())], ["a"])
-
-    linked = vectors.select("id", "label", "vector").mapInArrow(search, "a long").distinct()
-    seen = edges.where(F.col("cosine") >= least).select("a").distinct().withColumn("seen", F.lit(1))
-    total, found = linked.join(seen, "a", "left").agg(F.count("*"), F.count("seen")).first()
-    return found / total if total else 1.0
+            for at in range(0, batch.num_rows, TILE_ROWS):
+                part = batch.slice(at, TILE_ROWS)
+                other = part.column(0).to_numpy()
+                near = (m @ matrix(part.column(2)).T >= least) & (ids[:, None] != other)
+                near &= labels[:, None] == np.array([codes.get(x, -1) for x in part.column(1).to_pylist()])
+                links += near.sum(axis=1)
+                inside += (near & (groups[:, None] == part.column(3).fill_null(-1).to_numpy()) & part.column(3).is_valid().to_numpy(zero_copy_only=False)).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(ids))), pa.array(links), pa.array(inside)], ["n", "links", "inside"])
+
+    sums = named.mapInArrow(search, "n long, links long, inside long").groupBy("n").agg(F.sum("links").alias("links"), F.sum("inside").alias("inside")).orderBy("n").collect()
+    links, inside = (np.array([r[c] for r in sums]) for c in ("links", "inside"))
+    # Vectors that are alone have lost every link they should have.
+    lost = alone * (links[~own] > 0).mean() if alone else 0.0
+    linked = own & (links > 0)
+    share = (inside[linked] / links[linked]).mean() if linked.any() else 1.0
+    return float(joined * share / (joined + lost)) if joined + lost else 1.0
 
 
 def vector_groups(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", least: float = MIN_COSINE) -> DataFrame:
@@ -200,7 +215,8 @@ def vector_groups(table: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     Two vectors link if their labels are equal and not null and their cosine is
     ``least`` or more.  Vectors that are null, zero, of another length than most, or
     hold null or non-finite components link with nothing.  ``component_id`` is the
-    smallest id reachable over links, and the row with that id is ``kept``.
+    smallest id reachable over links, and the row with that id is ``kept``.  Raises
+    RuntimeError if an audit finds that too many links are missing.
     """
     rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
@@ -219,10 +235,16 @@ def vector_groups(table: DataFrame, id_col: str = "vec_id", vector_col: str = "e
         links = edges.where(F.col("cosine") >= least - 1e-6).select("a", "b").unionByName(bucket_links(vectors, sizes["count"], sizes["n"], least, 100 + round_))
         found = components(links if found is None else links.unionByName(found.toDF("a", "b")))
         before, joined = joined, found.where("node != component").count()
-        recall = audit(vectors, edges, least)
-        log.info("round %d: %d vectors joined to others, recall of linked vectors %.3f", round_ + 1, joined, recall)
-        if recall >= LEAST_RECALL and joined == before:
+        if joined != before:
+            continue
+        recall = audit(vectors, found, least, round_)
+        log.info("round %d: %d vectors joined to others, recall of links %.3f", round_ + 1, joined, recall)
+        if recall >= LEAST_RECALL:
             break
+    else:
+        recall = audit(vectors, found, least, MOST_ROUNDS)
+        if recall < LEAST_RECALL:
+            raise RuntimeError(f"only {recall:.1%} of the links between vectors were found after {MOST_ROUNDS} rounds")
     links = count_links(found, vectors, least)
     named = classes.join(found, F.col("id") == F.col("node"), "left").drop("node").join(links, "id", "left").select(
         "label", "vector", F.coalesce("component", "id").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
