@@ -38,30 +38,73 @@ ASIDE_WORDS = set(
     popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended
     widget toolbar pagination pager search hidden""".split()
 )
+#: Those of them that mark running text of its own, which can outweigh a short article.
+OTHER_TEXT = set("comment comments disqus cookie cookies consent gdpr popup modal overlay newsletter subscribe subscription signup login hidden".split())
 ARTICLE = {"article", "main"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "aside", "inside", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "aside", "inside", "points", "chars", "linked", "mark", "held", "titled")
 
-    def __init__(self, tag: str, parent: Node | None, aside: bool = False, inside: bool = False):
-        self.tag, self.parent, self.aside, self.inside = tag, parent, aside, inside
-        self.points, self.chars, self.linked = 0.0, 0, 0
+    def __init__(self, tag: str, parent: Node | None, mark: str = "", inside: bool = False):
+        self.tag, self.parent, self.mark, self.inside = tag, parent, mark, inside
+        self.aside = mark == "aside" or parent is not None and parent.aside
+        self.points, self.chars, self.linked, self.held, self.titled = 0.0, 0, 0, 0.0, False
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.chars) if self.chars else 0.0
 
 
-def _is_aside(tag: str, attributes: str, inside: bool) -> bool:
-    """Whether an element is page furniture; ``inside``: it stands in an article, whose own header counts as text."""
-    if tag in ASIDE or tag == "header" and not inside:
-        return True
+def _mark(tag: str, attributes: str, inside: bool) -> str:
+    """"aside" for page furniture, "wrapper" or "other text" for what is furniture unless it holds the article, or "".
+
+    ``inside``: the element stands in an article, whose own header counts as text.
+    """
+    if tag in ASIDE - {"form"} or tag == "header" and not inside:
+        return "aside"
+    plain = "wrapper" if tag == "form" else ""
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return plain
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     words = re.findall(r"[a-z]+", f"{found.get('class', '')} {found.get('id', '')}".lower())
     hidden = found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style", "")) or re.search(r"(?:^|\s)hidden(?:\s|/|$)", ATTRIBUTE.sub("", attributes))
-    return bool(hidden) or found.get("role", "").lower() in ASIDE_ROLES or not ASIDE_WORDS.isdisjoint(words)
+    if hidden or found.get("role", "").lower() in ASIDE_ROLES - {"form"}:
+        return "aside"
+    if not OTHER_TEXT.isdisjoint(words):
+        return "other text"
+    return "wrapper" if found.get("role", "").lower() == "form" or not ASIDE_WORDS.isdisjoint(words) else plain
+
+
+def _article_blocks(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str]]:
+    """The blocks outside page furniture, with their points given to the elements around them.
+
+    A form or a marked wrapper that holds most of the page's points is no furniture;
+    one marked as other text must also hold the page's title or main element.
+    """
+    total, out = 0.0, []
+    earned = [1 + text.count(",") + min(len(text) / 100, 3) for _, text, _ in blocks]
+    for (node, text, linked), points in zip(blocks, earned):
+        points *= 1 - min(linked, len(text)) / len(text)
+        total += points
+        while node:
+            node.held += points
+            node = node.parent
+    for (at, text, linked), points in zip(blocks, earned):
+        around, node = [], at
+        while node:
+            around.append(node)
+            node = node.parent
+        if any(n.mark and not (2 * n.held > total and (n.mark == "wrapper" or n.titled)) for n in around):
+            continue
+        out.append((at, text))
+        for level, node in enumerate(around):
+            node.chars += len(text)
+            node.linked += min(linked, len(text))
+            if level:
+                node.points += points / level
+            elif node.tag not in ("p", "pre", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote"):
+                node.points += points  # loose text is a paragraph of its container
+    return out
 
 
 def text_blocks(page: str) -> list[tuple[Node, str]]:
@@ -73,16 +116,7 @@ def text_blocks(page: str) -> list[tuple[Node, str]]:
         nonlocal parts, linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append((at, text))
-            node, level, earned = at, 0, 1 + text.count(",") + min(len(text) / 100, 3)
-            while node:
-                node.chars += len(text)
-                node.linked += min(linked, len(text))
-                if level:
-                    node.points += earned / level
-                elif node.tag not in ("p", "pre", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote"):
-                    node.points += earned  # loose text is a paragraph of its container
-                node, level = node.parent, level + 1
+            blocks.append((at, text, linked))
         parts, linked = [], 0
 
     while pos < len(page):
@@ -100,6 +134,8 @@ def text_blocks(page: str) -> list[tuple[Node, str]]:
         if not tag:
             continue
         if not closing and tag in OPAQUE:
+            if tag in ("svg", "math") and attributes.endswith("/"):
+                continue
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, pos)
             pos = end.end() if end else len(page)
             continue
@@ -122,10 +158,12 @@ def text_blocks(page: str) -> list[tuple[Node, str]]:
                 node = node.parent
             inside = at.inside or tag in ARTICLE
             if not attributes.endswith("/"):
-                at = Node(tag, at, at.aside or _is_aside(tag, attributes, inside), inside)
+                at = node = Node(tag, at, _mark(tag, attributes, inside), inside)
+                while node and tag in ("h1", "main") and not node.titled:
+                    node.titled, node = True, node.parent
             links = 0
     flush()
-    return blocks
+    return _article_blocks(blocks)
 
 
 def main_text(page: str | None) -> str:

@@ -53,6 +53,16 @@ def test_main_text_keeps_only_the_article():
     assert main_text.main_text(PAGE) == "A title & more\nFirst paragraph, with a comma, and a link.\nSecond one, unclosed, but fine."
 
 
+def test_main_text_inside_marked_wrappers_and_after_icons():
+    body = "<p>First paragraph, with a comma.</p><p>Second one, longer, and with more commas.</p>"
+    want = "First paragraph, with a comma.\nSecond one, longer, and with more commas."
+    menu = '<div class="menu"><p>Home</p></div>'
+    for page in (f"<form>{menu}{body}</form>", f'<div class="page has-sidebar">{menu}{body}</div>', body.replace("</p><p>", '</p><svg class="icon"/><p>')):
+        assert main_text.main_text(f"<body>{page}</body>") == want
+    comments = '<div class="comments">' + "<p>Reader, comment, with, many, commas.</p>" * 9 + "</div>"
+    assert main_text.main_text(f"<body><div><h1>Title</h1>{body}</div>{comments}</body>") == f"Title\n{want}"
+
+
 def test_main_text_of_odd_pages(spark):
     assert main_text.main_text("plain text < 3") == "plain text < 3"
     assert main_text.main_text("<article><h1>Only</h1></article><p unfinished") == "Only"
