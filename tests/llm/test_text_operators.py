@@ -79,6 +79,21 @@ def test_licence_notices(spark):
     assert rows[0]["notice"] == "Released under the MIT License."
 
 
+def test_standard_licence_texts_and_headers():
+    known = licenses.compile_templates(licenses.TEMPLATES)
+    vocabulary = {g for _, _, c in known for g in c}
+    gnu = "This {0} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {1}General Public License as\npublished by the Free Software Foundation; either version {2} of the License, or\n(at your option) any later version.\n"
+    clauses = licenses.BSD_3.replace(" 1. ", "\n\n1. ").replace(" 2. ", "\n2. ").replace(" 3. ", "\n3. ")
+    cases = [
+        ("GPL-2.0", gnu.format("program", "", 2)), ("GPL-3.0", gnu.format("program", "", 3)), ("LGPL-2.1", gnu.format("library", "Lesser ", "2.1")),
+        ("AGPL-3.0", gnu.format("program", "Affero ", 3)), ("BSD-3-Clause", f"{clauses}\n\n{licenses.BSD_REST}"), ("BSD-3-Clause", clauses),
+        ("BSD-2-Clause", licenses.BSD_2), ("ISC", f"{licenses.ISC}\n\n{licenses.ISC_REST}"), ("MPL-2.0", licenses.MPL), ("MIT", f"{licenses.MIT}\n\n{licenses.AS_IS}"),
+    ]
+    for name, text in cases:
+        found = licenses.scan_text(f"A quiet garden stood here.\n{text}\nAnother maple tree.".encode(), known, vocabulary, licenses.MIN_DICE)
+        assert [f[0] for f in found] == [name], (name, found)
+
+
 def test_url_rules(spark):
     cases = [
         ("http://a.example.org/es/1", "example.org/es/", "block"), ("http://EXAMPLE.org/en/12?x#y", "example.org/en/1", "block"),
