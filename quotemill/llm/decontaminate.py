@@ -4,8 +4,8 @@ The CGK walk (Chakraborty, Goldenberg and Koucky, "Streaming algorithms for
 embedding and computing edit distance") rewrites a string so that few edits leave
 few differing places.  Windows of the documents and of the items take the same walk;
 some of its places, drawn anew for each repetition, form the keys of a locality
-sensitive hash.  Whatever shares a key is checked by its exact edit distance to the
-whole item.
+sensitive hash.  Whatever shares a key and holds enough of the item's trigrams is
+checked by its exact edit distance to the whole item.
 """
 
 from __future__ import annotations
@@ -23,15 +23,11 @@ from pyspark.sql import functions as F
 from quotemill.llm.common import text_bytes
 
 MIN_SIMILARITY = 0.8
-TARGET_RECALL = 0.95
-#: Chance that one place of the walk stays the same in a window with an edit or two.
-PLACE_KEPT = 0.93
-PLACES = 10
 #: Items whose keys go to the workers at once; more items take more passes.
 BLOCK_ITEMS = 2_000
-#: (least item length in bytes, steps of the walk, words between a document's windows).  Half of the steps
-#: move on, so even the shortest item of a class holds a whole window wherever the document's windows fall.
-SIZES = [(80, 80, 3), (16, 24, 1)]
+#: (least item length in bytes, steps of the walk, places in a key, repetitions).  Half of the steps move on, so a
+#: window spans few of the scattered edits that an item at the least similarity has, and an item has many windows.
+SIZES = [(80, 32, 8, 24), (16, 24, 6, 24)]
 MIN_ITEM_BYTES = SIZES[-1][0]
 
 
@@ -39,24 +35,21 @@ def normal_form(text: bytes) -> bytes:
     return b" ".join(text.lower().split())
 
 
-def repetitions(recall: float = TARGET_RECALL) -> int:
-    return math.ceil(math.log(1 - recall) / math.log(1 - PLACE_KEPT**PLACES))
-
-
 @lru_cache
-def walk_rules(steps: int, seed: int = 11) -> tuple[int, list[tuple[np.ndarray, np.ndarray, list[int]]]]:
-    """Number of repetitions, and for each step of the walk: which bytes move on, their codes, and the repetitions that see it."""
-    rng, n = np.random.default_rng(seed + steps), repetitions()
-    places = [rng.choice(steps, PLACES, replace=False) for _ in range(n)]
+def walk_rules(steps: int, size: int, n: int, seed: int = 11) -> list[tuple[np.ndarray, np.ndarray, list[int]]]:
+    """For each step of the walk: which bytes move on, their codes, and the repetitions that see it."""
+    rng = np.random.default_rng(seed + steps)
+    # One place in each stretch of the walk: keys of early places alone would fit too many texts.
+    stretch = np.arange(size + 1) * steps // size
+    places = [rng.integers(stretch[:-1], stretch[1:]) for _ in range(n)]
     draw = lambda: (rng.integers(0, 2, 256).astype(np.int32), rng.integers(1, 2**63, 256, dtype=np.uint64))
-    return n, [(*draw(), [r for r in range(n) if step in places[r]]) for step in range(max(map(max, places)) + 1)]
+    return [(*draw(), [r for r in range(n) if step in places[r]]) for step in range(max(map(max, places)) + 1)]
 
 
-def walk_keys(text: np.ndarray, starts: np.ndarray, steps: int) -> np.ndarray:
+def walk_keys(text: np.ndarray, starts: np.ndarray, steps: int, places: int, n: int) -> np.ndarray:
     """Keys (repetition, window) of the walks that begin at ``starts``; ``text`` must end in ``steps`` zero bytes."""
-    n, rules = walk_rules(steps)
     keys, at = np.zeros((n, len(starts)), np.uint64), starts.astype(np.int32)
-    for moves, codes, uses in rules:
+    for moves, codes, uses in walk_rules(steps, places, n):
         seen = text[at]
         if uses:
             code = codes[seen]
@@ -70,6 +63,12 @@ def word_starts(text: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.nonzero(text == 32)[0] + 1]) if len(text) else np.empty(0, np.int64)
 
 
+def trigrams(text: bytes) -> np.ndarray:
+    """A 16-bit hash of the three bytes at each place."""
+    t = np.frombuffer(text, np.uint8).astype(np.uint32)
+    return ((t[:-2] * 40503 + t[1:-1] * 2053 + t[2:] * 97) & 0xFFFF).astype(np.uint16)
+
+
 def best_match(item: bytes, text: bytes) -> tuple[int, int]:
     """(edits, end) of the part of ``text`` nearest to ``item``, by Myers' bit vectors."""
     masks: dict[int, int] = defaultdict(int)
@@ -90,6 +89,14 @@ def best_match(item: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
+@lru_cache(4096)
+def _reach(size: int, spare: int) -> np.ndarray:
+    """For each place from ``spare`` before an item to ``spare`` after it: the item's eighths that so many edits can move there."""
+    at, eighth = np.arange(-spare, size + spare)[:, None], np.arange(8)
+    near = (at >= eighth * size // 8 - spare) & (at <= (eighth + 1) * size // 8 + spare)
+    return (near << eighth).sum(axis=1).astype(np.uint8)
+
+
 @dataclass
 class Items:
     """Normalised items with the keys of their windows, by size class."""
@@ -98,7 +105,12 @@ class Items:
 
     def __post_init__(self):
         self.keys = []
-        for i, (least, steps, stride) in enumerate(SIZES):
+        # Each trigram's eighths of the item, one bit for each.
+        self.eighths = np.zeros((len(self.texts), 1 << 16), np.uint8)
+        for n, (_, text) in enumerate(self.texts):
+            np.bitwise_or.at(self.eighths[n], trigrams(text), 1 << (np.arange(len(text) - 2) * 8 // len(text)).astype(np.uint8))
+        for i, (least, *rule) in enumerate(SIZES):
+            steps = rule[0]
             most = SIZES[i - 1][0] if i else math.inf
             keys, owners = [], []
             for n, (_, text) in enumerate(self.texts):
@@ -106,7 +118,7 @@ class Items:
                     data = np.frombuffer(text + bytes(steps), np.uint8)
                     starts = word_starts(data[: len(text)])
                     starts = starts[(starts <= len(text) - steps * 0.55) | (starts == 0)]
-                    keys.append(walk_keys(data, starts, steps))
+                    keys.append(walk_keys(data, starts, *rule))
                     owners += [(n, int(s)) for s in starts]
             if owners:
                 both = np.concatenate(keys, axis=1)
@@ -117,17 +129,24 @@ class Items:
                 seen = np.zeros((len(both), 1 << 20), bool)
                 for r in range(len(both)):
                     seen[r, both[r] & np.uint64((1 << 20) - 1)] = True
-                self.keys.append((steps, stride, dict(found), seen))
+                self.keys.append((rule, dict(found), seen))
+
+    def alike(self, n: int, grams: np.ndarray, begin: int, spare: int) -> bool:
+        """Whether enough trigrams of item ``n`` stand near their places after ``begin``; an edit spoils three and moves the rest by one."""
+        size, low = len(self.texts[n][1]), max(0, begin - spare)
+        there = self.eighths[n, grams[low : max(0, begin + size + spare)]]
+        return np.count_nonzero(there & _reach(size, spare)[low - begin + spare :][: len(there)]) >= size - 2 - 3 * (spare - 1)
 
     def in_text(self, text: bytes, least: float) -> list[tuple[int, int, bytes]]:
         """(item, edits, passage) of every item that the text holds, each with its nearest passage."""
         found: dict[int, tuple[int, bytes]] = {}
-        for steps, stride, owners, seen in self.keys:
-            data = np.frombuffer(text + bytes(steps), np.uint8)
-            starts, tried = word_starts(data[: len(text)])[::stride], set()
+        grams = trigrams(text) if len(text) > 2 else np.empty(0, np.uint16)
+        for rule, owners, seen in self.keys:
+            data = np.frombuffer(text + bytes(rule[0]), np.uint8)
+            starts, tried = word_starts(data[: len(text)]), set()
             for at in range(0, len(starts), 65536):
                 part = starts[at : at + 65536]
-                keys = walk_keys(data, part, steps)
+                keys = walk_keys(data, part, *rule)
                 for r, row in enumerate(keys):
                     for w in np.nonzero(seen[r, row & np.uint64((1 << 20) - 1)])[0]:
                         for n, offset in owners.get((r, int(row[w])), ()):
@@ -135,6 +154,8 @@ class Items:
                             spare = int(len(item) * (1 - least)) + 1
                             if (n, begin // spare) in tried or found.get(n, (1,))[0] == 0:
                                 continue
+                            if not self.alike(n, grams, begin, spare):
+                                continue
                             tried.add((n, begin // spare))
                             low = max(0, begin - 2 * spare)
                             edits, end = best_match(item, text[low : begin + len(item) + 2 * spare])

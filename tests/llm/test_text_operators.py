@@ -176,3 +176,18 @@ def test_benchmark_passages_with_edits(spark):
     found = {(r["doc_id"], r["item_id"]) for r in decontaminate.benchmark_passages(docs, items).collect()}
     assert found == {(i, i) for i in range(20)}
     assert decontaminate.benchmark_passages(docs, items.limit(0)).count() == 0
+
+
+def test_short_items_with_many_scattered_edits_are_found():
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(2, 9)))
+    text = lambda n: " ".join(word() for _ in range(n)).encode()
+    for share in (0.1, 0.15, 0.19):
+        items = [text(40)[:100].strip() for _ in range(60)]
+        known, found = decontaminate.Items(list(enumerate(items))), 0
+        for i, item in enumerate(items):
+            edited = bytearray(item)
+            for at in rng.sample(range(len(item)), int(share * len(item))):
+                edited[at] = rng.choice(b"abcdefghijklmnopqrstuvwxyz")
+            found += [hit[0] for hit in known.in_text(text(30) + b" " + edited + b" " + text(30), 0.8)] == [i]
+        assert found >= 0.95 * len(items), share
