@@ -37,8 +37,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontaminate.benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # Documents without an id are told apart by their text.
+    own = F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), F.concat(F.lit("text "), F.sha2(F.coalesce("text", F.lit("")), 256)))
+    keyed = docs.withColumn("_document", own)
+    found = decontaminate.benchmark_passages(keyed, read_table(spark, data_dir, "benchmark"), id_col="_document")
+    return keyed.join(found.select("_document").distinct(), "_document", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
