@@ -29,6 +29,11 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_order(df: DataFrame, *columns: str) -> DataFrame:
+    """The rows kept in the order of the columns: sorted within partitions, and from one partition to the next."""
+    return kept(df.repartitionByRange(*columns).sortWithinPartitions(*columns))
+
+
 def remainder(key: str, n: int) -> Column:
     """crc32 of the key's text modulo ``n``: a split of rows that needs no shuffle and never changes."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % n

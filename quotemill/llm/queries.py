@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm import decontaminate, language, licenses, main_text, neighbours, paragraphs, pieces, simhash, toxicity, urls
+from quotemill.llm import decontaminate, language, licenses, main_text, neighbours, packing, paragraphs, pieces, simhash, toxicity, urls
 from quotemill.llm.common import read_table, remainder
 
 
@@ -72,3 +72,10 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_language(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.language(model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document stands in the training sequences."""
+    pieces_of = packing.pack_documents(read_table(spark, data_dir, "documents"))
+    length = (F.octet_length("ids") / packing.TOKEN_BYTES).cast("long").alias("length")
+    return pieces_of.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
