@@ -184,10 +184,45 @@ def test_short_items_with_many_scattered_edits_are_found():
     text = lambda n: " ".join(word() for _ in range(n)).encode()
     for share in (0.1, 0.15, 0.19):
         items = [text(40)[:100].strip() for _ in range(60)]
-        known, found = decontaminate.Items(list(enumerate(items))), 0
+        known, found = decontaminate.Items(list(enumerate(items)), 0.8), 0
         for i, item in enumerate(items):
             edited = bytearray(item)
             for at in rng.sample(range(len(item)), int(share * len(item))):
                 edited[at] = rng.choice(b"abcdefghijklmnopqrstuvwxyz")
-            found += [hit[0] for hit in known.in_text(text(30) + b" " + edited + b" " + text(30), 0.8)] == [i]
+            found += [hit[1] for hit in known.in_texts([text(30) + b" " + edited + b" " + text(30)])] == [i]
         assert found >= 0.95 * len(items), share
+
+
+def test_benchmark_items_against_the_distance_to_every_item(spark):
+    rng = random.Random(13)
+    syllables = "la ciu men te ro sa den tir".split()
+    word = lambda: "".join(rng.choice(syllables) for _ in range(rng.randint(1, 4)))
+    chinese = lambda n: "".join(chr(rng.randint(0x4E00, 0x4F00)) for _ in range(n))
+    items = [" ".join(word() for _ in range(rng.randint(12, 40))) for _ in range(25)] + [chinese(60) for _ in range(5)]
+    docs = []
+    for n, item in enumerate(items * 3):
+        letters = list(item)
+        for _ in range(rng.randint(0, len(letters) // 4)):
+            at = rng.randrange(len(letters))
+            letters[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "xy"])
+        around = chinese(40) if item in items[25:] else f" {' '.join(word() for _ in range(40))} "
+        docs.append((n, around + "".join(letters) + around))
+    normal = [decontaminate.normal_form(t.encode()) for t in items]
+    near = {
+        (d, i): edits
+        for d, text in docs
+        for i, item in enumerate(normal)
+        if (edits := decontaminate.best_match(item, decontaminate.normal_form(text.encode()))[0]) <= 0.2 * len(item)
+    }
+    found = decontaminate.benchmark_passages(
+        spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, item string"), spark.createDataFrame(enumerate(items), "item_id long, text string")
+    ).collect()
+    got = {(r["doc_id"], r["item_id"]): r["edits"] for r in found}
+    assert got.items() <= near.items() and len(got) >= 0.95 * len(near) > 40
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    items = [(0, "Forty Two"), (1, "42"), (2, "四十二"), (3, ""), (4, "forty  two"), (5, None)]
+    docs = [(0, "it is forty\ntwo."), (1, "forty twofold 142 421"), (2, "答案是四十二吗"), (3, "x=42"), (4, None)]
+    found = decontaminate.benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(0, 0), (0, 4), (2, 2), (3, 1)]
