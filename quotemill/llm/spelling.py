@@ -104,7 +104,7 @@ def word_pairs(words: DataFrame) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 trie = trie or Trie(heads_of, batch.column(3)[0].as_py())
-                paths = pa.array([trie.nodes(w) for w in batch.column(1).to_pylist()], pa.list_(pa.int64()))
+                paths = pa.array((trie.nodes(w) for w in batch.column(1).to_pylist()), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([*batch.columns[:3], paths], ["id", "word", "n", "heads"])
 
     backward = in_order(forward.mapInArrow(heads, "id long, word string, n long, heads array<long>").withColumn("back", F.reverse("word")), "back")
@@ -126,7 +126,7 @@ def word_pairs(words: DataFrame) -> DataFrame:
                 rows[3] += [n] * (2 * size + 1)
                 rows[4] += [False] * size + [True] * (size + 1)
                 rows[5] += [a != b for a, b in zip(word, word[1:])] + [True] * (size + 2)
-                if len(rows[0]) >= 1 << 18:
+                if len(rows[0]) >= 1 << 16:
                     yield pair_batch(rows)
                     rows = [[] for _ in range(6)]
             yield pair_batch(rows)
