@@ -27,9 +27,11 @@ from quotemill.llm.common import text_bytes
 MIN_SIMILARITY = 0.8
 #: Text of the items whose keys go to the workers at once; more items take more passes over the documents.
 BLOCK_BYTES = 1 << 20
-#: (least item length in bytes, steps of the walk, places in a key, repetitions, words that must agree).  Half of the
-#: steps move on, so a walk spans few of the scattered edits that an item at the least similarity has.
-SIZES = [(80, 36, 9, 24, 2), (16, 24, 6, 24, 1)]
+#: (least item length in bytes, steps of the walk, places in a key, repetitions).  Half of the steps move on, so a walk
+#: spans few of the scattered edits that an item at the least similarity has.
+SIZES = [(80, 36, 9, 24), (16, 24, 6, 24)]
+#: An item needs one agreeing word, and one more for every so many bytes, up to three.
+VOTE_BYTES, MOST_VOTES = 80, 3
 #: Keys drawn from one walk.  Edits that lead one walk astray may leave another on its way.
 WALK_KEYS = 6
 #: Shorter items are searched for word for word.
@@ -148,12 +150,13 @@ class Items:
 
     def __post_init__(self):
         self.spare = np.array([int(len(t) * (1 - self.min_similarity)) + 1 for _, t in self.texts])
+        self.votes = np.array([min(MOST_VOTES, 1 + len(t) // VOTE_BYTES) for _, t in self.texts])
         self.trigrams = [[t[i : i + 3] for i in range(len(t) - 2)] for _, t in self.texts]
         self.classes, most = [], math.inf
-        for least, *rule, votes in SIZES:
+        for least, *rule in SIZES:
             items = [(n, t) for n, (_, t) in enumerate(self.texts) if least <= len(t) < most]
             if items:
-                self.classes.append((Keys(items, tuple(rule)), votes))
+                self.classes.append(Keys(items, tuple(rule)))
             most = least
         short, self.short = defaultdict(list), None
         for n, (_, text) in enumerate(self.texts):
@@ -168,23 +171,26 @@ class Items:
             self.short.make_automaton()
 
     def agreeing(self, hits: np.ndarray, shift: int) -> np.ndarray:
-        """One word of each band in which two words of an item or more were found."""
+        """One word of each band in which enough words of an item were found."""
         item, begin, offset, _ = hits
         band = item * (1 << 40) + (begin + shift) // BAND
         order = np.lexsort((offset, band))
         band, offset = band[order], offset[order]
         first = np.flatnonzero(np.diff(band, prepend=-1))
-        last = np.append(first[1:], len(band))[: len(first)] - 1
-        return hits[:, order[first[offset[first] != offset[last]]]]
+        if not len(first):
+            return hits
+        new = np.diff(offset, prepend=-1) != 0
+        new[first] = True
+        enough = np.add.reduceat(new, first, dtype=np.int64) >= self.votes[item[order[first]]]
+        return hits[:, order[first[enough]]]
 
     def candidates(self, text: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int]]:
         """(item, begin, start) of item-sized windows in which enough words agree with the item's."""
         found = []
-        for keys, votes in self.classes:
+        for keys in self.classes:
             hits = keys.shared(text, starts)
-            if votes > 1:
-                hits = np.concatenate([self.agreeing(hits, shift) for shift in (0, BAND // 2)], axis=1)
-            found += zip(*hits[[0, 1, 3]].tolist())
+            for shift in (0, BAND // 2):
+                found += zip(*self.agreeing(hits, shift)[[0, 1, 3]].tolist())
         return found
 
     def verified(self, n: int, text: bytes, begin: int) -> tuple[int, bytes] | None:
