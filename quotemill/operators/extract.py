@@ -60,13 +60,14 @@ def _ship_parser_by_value() -> None:
     _registered = True
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal the pages of a scan of one single split over the cores before parsing.
+def dealt(pages: DataFrame) -> DataFrame:
+    """The pages in as many partitions as the setting ``spark.quotemill.parse.partitions`` asks for, if it is set.
 
-    A split has at most ``spark.sql.files.maxPartitionBytes``, which bounds what this
-    moves; any larger scan is parsed where it is read.
+    Without it they are parsed where they are read, and no page body is moved.  Set it for
+    small inputs whose few splits would leave most cores idle.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if df.rdd.getNumPartitions() == 1 else df
+    partitions = int(pages.sparkSession.conf.get("spark.quotemill.parse.partitions", "0"))
+    return pages.repartition(partitions) if partitions else pages
 
 
 def parse_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
@@ -76,7 +77,7 @@ def parse_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
     carries page bodies through a shuffle.
     """
     _ship_parser_by_value()
-    pages = spread(pages)
+    pages = dealt(pages)
     blank = pages.withColumn("blank", F.coalesce(~F.col("html").rlike(r"[^\s\p{Z}]"), F.lit(True)))
     in_names = blank.columns
     out_fields = [f for f in blank.schema.fields if keep_html or f.name != "html"]

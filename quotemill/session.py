@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+#: Writes that the driver has running at the same time.
+WRITES_AT_ONCE = 8
+
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "quotemill") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE, Arrow, no UI)."""
@@ -70,3 +75,12 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in a folder; none if it does not exist."""
     hpath, fs = _located(spark, path)
     return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def at_once(write: Callable, targets: Iterable) -> list:
+    """The results of ``write`` for every target, in their order, with several under way at any time.
+
+    Spark shares the executors among the jobs, so short writes don't wait for each other's overhead.
+    """
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        return list(pool.map(write, targets))

@@ -141,14 +141,54 @@ def test_repeated_pages_are_kept_once_and_others_are_not_shuffled(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_latest_version_reads_the_newest_before_a_batch(spark):
+def test_versions_since_the_last_whole_state_are_read(spark):
     root = new_run_dir(spark, "test-versions")
-    assert jobs.latest_version(spark, root) is None
-    for version in (2, 9, 10):
-        spark.range(version).write.parquet(f"{root}/version={version}")
-    assert jobs.latest_version(spark, root).count() == 10
-    assert jobs.latest_version(spark, root, before=10).count() == 9
-    assert jobs.latest_version(spark, root, before=2) is None
+    assert jobs.versions(spark, root) is None
+    for batch in range(4):
+        jobs.write_version(spark.range(batch, batch + 1), root, batch)
+    ids = lambda before=None: sorted(r["id"] for r in jobs.versions(spark, root, before).collect())
+    assert ids() == [0, 1, 2, 3] and ids(before=2) == [0, 1] and jobs.versions(spark, root, before=0) is None
+    whole = spark.range(10, 12).selectExpr("id", "1 as version")
+    whole.write.parquet(f"{root}/base=1")
+    spark.range(1).write.parquet(f"{root}/unfinished")
+    assert ids() == [2, 3, 10, 11] and ids(before=1) == [0]
+
+
+def test_refresh_writes_changed_urls_only_and_the_whole_state_now_and_then(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCHES_PER_BASE", 3)
+    root = new_run_dir(spark, "test-refresh-changes")
+    paths = jobs.StreamPaths(f"{root}/source", f"{root}/state", f"{root}/checkpoint")
+    a, b = "https://a.test/q", "https://b.test/q"
+    deliveries = [[page(1, 0, GOOD, a), page(2, 0, GOOD, b)], [page(3, 30, GOOD, b)], [page(1, 0, GOOD, a), page(4, 10, GOOD, b)], [page(5, 40, GOOD, a)]]
+    published = []
+    for rows in deliveries:
+        pages_df(spark, rows).coalesce(1).write.mode("append").parquet(paths.source)
+        jobs.run_to_end(jobs.refresh_stream(spark, paths, WATCH, csv_root=f"{root}/csv", publish=lambda df: published.append(df.count())))
+    written = lambda n: {r["page_id"] for r in spark.read.parquet(f"{paths.output}/{n}").collect()}
+    assert [written(f"version={n}") for n in (0, 1, 3)] == [{1, 2}, {3}, {5}]
+    assert not jobs.path_exists(spark, f"{paths.output}/version=2")
+    assert written("base=2") == {1, 3}
+    assert {(r.url, r.page_id) for r in jobs.published_snapshot(spark, paths.output).collect()} == {(a, 5), (b, 3)}
+    assert published == [6, 6, 6]
+
+
+# A made-up page whose table has a header row and no data row.
+HEADER_ONLY = "<table><tr><th>Commodity</th><th>Price</th></tr></table>"
+
+
+def test_script_ingest_replaces_a_urls_folder_by_an_empty_snapshot(spark):
+    root = new_run_dir(spark, "test-empty-snapshot")
+    url, props = publish.embedded_jdbc("e" + uuid.uuid4().hex[:8])
+    a, b = "https://a.test/q?x=1", "https://b.test/q"
+    folder = lambda: sorted((r["url"], r["commodity"].split()[0]) for r in snapshot_csv.read_csv(spark, f"{root}/csv", "commodity string, price double, change double, timestamp timestamp_ntz, extras string, url string").collect())
+    publish.run_ingest(spark, pages_df(spark, [page(1, 0, GOOD, a), page(2, 0, GOOD, b)]), [], root, "script", url, props)
+    assert {u for u, _ in folder()} == {a, b} and len(folder()) == 6
+    run = publish.run_ingest(spark, pages_df(spark, [page(3, 30, HEADER_ONLY, a), page(4, 30, NO_TABLE, b)]), [], root, "script", url, props)
+    assert not run.errors
+    assert {u for u, _ in folder()} == {b} and len(folder()) == 3
+    assert [r.total_commodities for r in spark.read.parquet(run.statistics).collect()] == [0]
+    assert jdbc.read_table(spark, url, run.jdbc_table, props).count() == 0
+
 
 
 def test_state_merge_is_idempotent(spark):
