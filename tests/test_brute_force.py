@@ -2,6 +2,7 @@
 
 import math
 import os
+from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
 import pytest
@@ -106,6 +107,68 @@ def test_script_ingest(spark, data_dir):
     _same_rows(got, want)
 
 
+def test_rows_named_by_their_headers(spark, data_dir):
+    want = {}
+    for page_id, _url, status, html in _pages(data_dir):
+        tables = [] if _is_error(status) or not html else brute.extract_tables(html)
+        if (idx := brute.best_score(tables)) is None:
+            continue
+        table = tables[idx]
+        rows, headers = brute.data_rows(table), table["header_texts"]
+        width = max(map(len, rows), default=len(headers))
+        for n, row in enumerate(rows):
+            named = [(h, brute.cell(row, i)) for i, h in enumerate(brute.reconcile(headers, width))]
+            want[page_id, n] = (idx, named, width == len(headers))
+    found = page_queries.rows_to_columns(spark, data_dir).collect()
+    got = {(r.page_id, r.row_idx): (r.table_idx, [tuple(f) for f in r.fields], r.script_ok) for r in found}
+    assert got == want and len(found) == len(want)
+
+
+def _snapshots(data_dir):
+    """Quote rows of every page that gives a snapshot, and those that a chart shows."""
+    watch = _watch(data_dir)
+    for page_id, _url, status, html in _pages(data_dir):
+        if not _is_error(status) and html and (rows := brute.package_page(html, watch)[2]):
+            yield page_id, rows, [r for r in rows if brute.name_key(r["commodity"]) in watch] or rows
+
+
+def test_chart_series(spark, data_dir):
+    prices, changes = {}, {}
+    for page_id, _, shown in _snapshots(data_dir):
+        for point, r in enumerate(shown, 1):
+            prices[page_id, r["row_idx"]] = (point, r["commodity"], r["price"])
+            change = r["change"]
+            label = None if change is None else f"{Decimal(repr(change * 100)).quantize(Decimal('0.01'), ROUND_HALF_UP) + 0}%"
+            changes[page_id, r["row_idx"]] = (r["commodity"], label, "up" if change and change > 0 else "not_up")
+    found = page_queries.price_series(spark, data_dir).collect()
+    assert {(r.page_id, r.row_idx): (r.point, r.commodity, r.price) for r in found} == prices and len(found) == len(prices)
+    found = page_queries.change_series(spark, data_dir).collect()
+    zero = {"-0.00%": "0.00%"}
+    assert {(r.page_id, r.row_idx): (r.commodity, zero.get(r.change_label, r.change_label), r.direction) for r in found} == changes
+
+
+def test_display_pages_of_ten_rows(spark, data_dir):
+    want = {(p, r["row_idx"]): (n, n // 10, n < 5) for p, rows, _ in _snapshots(data_dir) for n, r in enumerate(rows)}
+    found = page_queries.table_page(spark, data_dir).collect()
+    assert {(r.page_id, r.row_idx): (r.position, r.table_page, r.preview) for r in found} == want and len(found) == len(want)
+
+
+def test_columns_that_feed_tables_lack(spark, data_dir):
+    con = duckdb.connect()
+    tables = con.execute(
+        f"SELECT capture_id, table_idx, any_value(headers), max(len(cells)) FROM read_parquet('{os.path.join(data_dir, 'feed_rows.parquet')}') GROUP BY 1, 2"
+    ).fetchall()
+    want = {}
+    for capture_id, table_idx, headers, width in tables:
+        package = brute.package_roles(brute.package_names(brute.reconcile(headers, width)))
+        script = brute.script_roles(brute.script_names(headers))
+        names = ["commodity", "price", "change"]
+        lacks = lambda roles: [n for n, at in zip(names, roles) if at is None]
+        want[capture_id, table_idx] = (lacks(package), [n for n in lacks(script) if n != "commodity"])
+    found = feed_queries.add_missing_columns(spark, data_dir).collect()
+    assert {(r.capture_id, r.table_idx): (r.added, r.added_script) for r in found} == want and len(found) == len(want)
+
+
 def _feed(data_dir):
     con = duckdb.connect()
     rows = con.execute(
