@@ -230,29 +230,35 @@ def repeated_keys(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = PASSAGE_WORDS) -> DataFrame:
-    """(id, kept_id, start, end, words): a row for each passage to remove.
+    """(id, text_key, kept_id, start, end, words): a row for each passage to remove.
 
     Start and end count bytes of the UTF-8 text; ``kept_id`` is the document that
     keeps the passage's first paragraph.  Repeats inside one document stay, as do null
-    and empty texts and rows without an id.  Rows with equal ids count as one document.
+    and empty texts and rows without an id.  Rows with equal ids count as one document;
+    ``text_key``, the xxhash64 of a text's bytes, says which of their texts is meant.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), text_bytes(text_col).alias("text"))
 
     def places(batches):
-        for ids, rows in _chunks(batches):
+        for owners, rows in _chunks(batches):
             p = cut(rows)
+            owner = owners.take(pa.array(p.text))
             columns = [p.start, p.end, p.last - p.first + 1]
             order = np.arange(len(p.key)) - np.searchsorted(p.text, p.text)
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(p.text)), pa.array(p.key), *(pa.array(c.astype(np.int32)) for c in (order, *columns))], ["id", "key", "pos", "start", "end", "words"])
+            yield pa.RecordBatch.from_arrays(
+                [owner.field("id"), owner.field("text_key"), pa.array(p.key), *(pa.array(c.astype(np.int32)) for c in (order, *columns))],
+                ["id", "text_key", "key", "pos", "start", "end", "words"],
+            )
 
-    found = texts.mapInArrow(places, "id long, key long, pos int, start int, end int, words int").join(repeated_keys(texts), "key").where("id != kept_id")
-    runs = found.groupBy("id").agg(F.array_sort(F.collect_set(F.struct("pos", "start", "end", "words", "kept_id"))).alias("rows"))
+    owned = texts.select(F.struct("id", F.xxhash64("text").alias("text_key")).alias("owner"), "text")
+    found = owned.mapInArrow(places, "id long, text_key long, key long, pos int, start int, end int, words int").join(repeated_keys(texts), "key").where("id != kept_id")
+    runs = found.groupBy("id", "text_key").agg(F.array_sort(F.collect_set(F.struct("pos", "start", "end", "words", "kept_id"))).alias("rows"))
 
     @arrow_udf("array<struct<kept_id:long,start:int,end:int,words:int>>")
     def passages(lists: pa.Array) -> pa.Array:
         return pa.array([joined_runs(rows, least_words) for rows in lists.to_pylist()], pa.list_(pa.struct([("kept_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32())])))
 
-    return runs.select("id", F.explode(passages("rows")).alias("p")).select(F.col("id").alias(id_col), "p.*")
+    return runs.select("id", "text_key", F.explode(passages("rows")).alias("p")).select(F.col("id").alias(id_col), "text_key", "p.*")
 
 
 def joined_runs(rows: list[dict], least_words: int) -> list[dict]:
@@ -271,7 +277,7 @@ def joined_runs(rows: list[dict], least_words: int) -> list[dict]:
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with the passages cut out of their texts; what is left keeps its line breaks."""
-    spans = passages.groupBy(F.col(id_col).alias("_passages_of")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_passages"))
+    spans = passages.groupBy(F.col(id_col).alias("_passages_of"), F.col("text_key").alias("_passages_in")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_passages"))
 
     @arrow_udf("string")
     def rest(texts: pa.Array, lists: pa.Array) -> pa.Array:
@@ -284,6 +290,7 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id
             out.append(b"".join([*parts, text[at:]]).decode("utf-8", "replace").strip())
         return pa.array(out, pa.string())
 
-    joined = docs.join(spans, F.col(id_col).cast("long") == F.col("_passages_of"), "left")
+    of_text = (F.col(id_col).cast("long") == F.col("_passages_of")) & (F.xxhash64(text_bytes(text_col)) == F.col("_passages_in"))
+    joined = docs.join(spans, of_text, "left")
     changed = F.when(F.col("_passages").isNull(), F.col(text_col)).otherwise(rest(text_bytes(text_col), F.coalesce("_passages", F.array().cast("array<struct<start:int,end:int>>"))))
     return joined.withColumn(text_col, changed).select(*docs.columns)
