@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,15 +42,18 @@ ASIDE_WORDS = set(
 #: Those of them that mark running text of its own, which can outweigh a short article.
 OTHER_TEXT = set("comment comments disqus cookie cookies consent gdpr popup modal overlay newsletter subscribe subscription signup login hidden".split())
 ARTICLE = {"article", "main"}
+#: A block longer than this is running text.
+PROSE_CHARS = 80
 
 
 class Node:
-    __slots__ = ("tag", "parent", "aside", "inside", "points", "chars", "linked", "mark", "held", "titled")
+    __slots__ = ("tag", "parent", "aside", "inside", "points", "passed", "chars", "linked", "longest", "mark", "held", "titled", "chosen")
 
     def __init__(self, tag: str, parent: Node | None, mark: str = "", inside: bool = False):
         self.tag, self.parent, self.mark, self.inside = tag, parent, mark, inside
         self.aside = mark == "aside" or parent is not None and parent.aside
-        self.points, self.chars, self.linked, self.held, self.titled = 0.0, 0, 0, 0.0, False
+        self.points, self.passed, self.chars, self.linked, self.longest, self.held = 0.0, 0.0, 0, 0, 0, 0.0
+        self.titled = self.chosen = False
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.chars) if self.chars else 0.0
@@ -75,41 +79,48 @@ def _mark(tag: str, attributes: str, inside: bool) -> str:
     return "wrapper" if found.get("role", "").lower() == "form" or not ASIDE_WORDS.isdisjoint(words) else plain
 
 
-def _article_blocks(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str]]:
+def _article_blocks(blocks: list[tuple[Node, str, int]], nodes: list[Node]) -> list[tuple[Node, str]]:
     """The blocks outside page furniture, with their points given to the elements around them.
 
     A form or a marked wrapper that holds most of the page's points is no furniture;
     one marked as other text must also hold the page's title or main element.
+    ``nodes`` has parents before their children, so one pass over it carries sums up or
+    marks down, however deep the page is nested.
     """
-    total, out = 0.0, []
     earned = [1 + text.count(",") + min(len(text) / 100, 3) for _, text, _ in blocks]
     for (node, text, linked), points in zip(blocks, earned):
-        points *= 1 - min(linked, len(text)) / len(text)
-        total += points
-        while node:
-            node.held += points
-            node = node.parent
-    for (at, text, linked), points in zip(blocks, earned):
-        around, node = [], at
-        while node:
-            around.append(node)
-            node = node.parent
-        if any(n.mark and not (2 * n.held > total and (n.mark == "wrapper" or n.titled)) for n in around):
+        node.held += points * (1 - min(linked, len(text)) / len(text))
+    for node in reversed(nodes[1:]):
+        node.parent.held += node.held
+    total = nodes[0].held
+    for node in nodes:
+        furniture = node.mark and not (2 * node.held > total and (node.mark == "wrapper" or node.titled))
+        node.aside = bool(furniture) or node.parent is not None and node.parent.aside
+    out = []
+    for (node, text, linked), points in zip(blocks, earned):
+        if node.aside:
             continue
-        out.append((at, text))
-        for level, node in enumerate(around):
-            node.chars += len(text)
-            node.linked += min(linked, len(text))
-            if level:
-                node.points += points / level
-            elif node.tag not in ("p", "pre", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote"):
-                node.points += points  # loose text is a paragraph of its container
+        out.append((node, text))
+        node.chars += len(text)
+        node.linked += min(linked, len(text))
+        node.longest = max(node.longest, len(text))
+        node.passed += points
+        if node.tag not in ("p", "pre", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote"):
+            node.points += points  # loose text is a paragraph of its container
+    for node in reversed(nodes[1:]):
+        up = node.parent
+        up.chars += node.chars
+        up.linked += node.linked
+        up.longest = max(up.longest, node.longest)
+        up.points += node.passed
+        up.passed += node.passed / 2  # the next level gets half
     return out
 
 
-def text_blocks(page: str) -> list[tuple[Node, str]]:
-    """The page's blocks of text in order, each with the element that holds it; page furniture is left out."""
+def text_blocks(page: str) -> tuple[list[tuple[Node, str]], list[Node]]:
+    """The page's blocks of text in order, each with the element that holds it, and all elements; page furniture is left out."""
     at = root = Node("html", None)
+    nodes, opened = [root], Counter()
     blocks, parts, linked, links, pos = [], [], 0, 0, 0
 
     def flush():
@@ -119,6 +130,15 @@ def text_blocks(page: str) -> list[tuple[Node, str]]:
             blocks.append((at, text, linked))
         parts, linked = [], 0
 
+    def leave(node: Node):
+        """Close the open elements up to and with ``node``."""
+        nonlocal at
+        while at is not root:
+            opened[at.tag] -= 1
+            last, at = at, at.parent
+            if last is node:
+                break
+
     while pos < len(page):
         m = MARKUP.search(page, pos)
         text = page[pos : m.start() if m else len(page)]
@@ -146,57 +166,52 @@ def text_blocks(page: str) -> list[tuple[Node, str]]:
             continue
         flush()
         if closing:
-            node = at
-            while node and node.tag != tag:
-                node = node.parent
-            at = (node.parent or root) if node else at
+            if opened[tag]:
+                node = at
+                while node.tag != tag:
+                    node = node.parent
+                leave(node)
         elif tag not in VOID:
-            shut, node = CLOSES_ITSELF.get(tag, set()), at
-            while node and node.tag not in SCOPES - shut:
-                if node.tag == "p" or node.tag in shut:
-                    at = node.parent or root
+            shut, node, last = CLOSES_ITSELF.get(tag, set()), at, None
+            while node and any(opened[t] for t in ("p", *shut)) and node.tag not in SCOPES - shut:
+                last = node if node.tag == "p" or node.tag in shut else last
                 node = node.parent
+            if last:
+                leave(last)
             inside = at.inside or tag in ARTICLE
             if not attributes.endswith("/"):
                 at = node = Node(tag, at, _mark(tag, attributes, inside), inside)
+                nodes.append(node)
+                opened[tag] += 1
                 while node and tag in ("h1", "main") and not node.titled:
                     node.titled, node = True, node.parent
             links = 0
     flush()
-    return _article_blocks(blocks)
+    return _article_blocks(blocks, nodes), nodes
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks joined by line breaks; empty where the page has no text."""
-    blocks = text_blocks(page or "")
+    blocks, nodes = text_blocks(page or "")
     if not blocks:
         return ""
-    containers = {}
-    for node, _ in blocks:
-        while node:
-            containers[id(node)] = node
-            node = node.parent
-    best = max(containers.values(), key=lambda n: n.score() * (1.5 if n.tag in ARTICLE else 1))
+    best = max((n for n in nodes if n.chars), key=lambda n: n.score() * (1.5 if n.tag in ARTICLE else 1))
     node = best
     while node:  # an article's title and lead may stand beside the container of its body
         best = node if node.tag in ARTICLE else best
         node = node.parent
-    least = max(10.0, best.score() / 5)
-
-    def belongs(node: Node, text: str) -> bool:
-        below = None
-        while node and node is not best:
-            if best.tag not in ARTICLE and node.parent is best.parent:
-                below = node
-            node = node.parent
-        if node is best:
-            return True
-        if below is None:
+
+    def goes_along(node: Node) -> bool:
+        """Whether a sibling of the best container is part of the article: its title, or running text with few links."""
+        if node.linked >= 0.25 * node.chars:
             return False
-        prose = below.tag in ("p", "h1", "h2") and below.linked < 0.25 * below.chars and (below.tag != "p" or len(text) > 80)
-        return prose or below.score() >= least
+        return node.tag in ("h1", "h2") or node.longest > PROSE_CHARS or node.tag != "p" and node.score() >= best.score() / 5
 
-    return "\n".join(text for node, text in blocks if belongs(node, text))
+    for node in nodes:
+        beside = best.tag not in ARTICLE and node.parent is best.parent and goes_along(node)
+        menu = best.tag not in ARTICLE and node.parent is best and node.tag in ("div", "ul", "section") and node.linked == node.chars
+        node.chosen = node is best or beside or node.parent is not None and node.parent.chosen and not menu
+    return "\n".join(text for node, text in blocks if node.chosen)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
