@@ -1,8 +1,9 @@
 """Licence notices in texts, by Dice similarity of word bigrams with known templates.
 
 A text is cut into sentences and lines.  Neighbouring ones that share bigrams
-with the templates form a passage.  Only templates whose number of bigrams can
-still reach the wanted similarity are compared with it.
+with the templates form a run, which may hold several notices.  It is cut into the
+stretches that match templates best.  Only templates whose number of bigrams can
+still reach the wanted similarity are compared with a stretch.
 """
 
 from __future__ import annotations
@@ -112,37 +113,72 @@ def compile_templates(templates: list[tuple[str, str]]) -> list[tuple[str, int,
     return [(name, sum(c.values()), c) for name, c in counted]
 
 
-def best_licence(found: list, templates: list, least: float) -> tuple[str, float] | None:
-    """The most similar template at ``least`` or above; 2 min(a, b) / (a + b) bounds what sizes a and b can reach."""
-    n, own, best = len(found), Counter(found), None
-    for name, size, grams in templates:
-        if 2 * min(n, size) >= least * (n + size):
-            score = dice(own, grams)
-            if score >= least and (best is None or score > best[1]):
-                best = (name, score)
-    return best
+def template_grams(templates: list) -> dict[tuple[bytes, bytes], list[tuple[int, int]]]:
+    """For every bigram of the templates, (position, count) of those that hold it."""
+    out: dict[tuple[bytes, bytes], list[tuple[int, int]]] = {}
+    for t, (_, _, grams) in enumerate(templates):
+        for gram, n in grams.items():
+            out.setdefault(gram, []).append((t, n))
+    return out
+
+
+def best_stretches(units: list[list[bytes]], templates: list, holders: dict, least: float) -> list[tuple[int, int, str, float]]:
+    """(first unit, unit after the last, licence, similarity) of the notices in a run of units, given as words.
+
+    ``holders`` are the templates' bigrams, as ``template_grams`` gives them.
+
+    Of all ways to cut the run, the one whose stretches share most bigrams with their
+    templates wins, each weighted by its similarity, which must be ``least`` or more.
+    """
+    after: list[tuple[float, tuple | None]] = [(0.0, None)] * (len(units) + 1)
+    for i in range(len(units) - 1, -1, -1):
+        after[i] = (after[i + 1][0], None)
+        own, shared, n, last = Counter(), [0] * len(templates), 0, None
+        for j in range(i, len(units)):
+            for word in units[j]:
+                if last is not None:
+                    gram, n = (last, word), n + 1
+                    own[gram] += 1
+                    for t, most in holders.get(gram, ()):
+                        shared[t] += own[gram] <= most
+                last = word
+            open_ = False
+            for (name, size, _), both in zip(templates, shared):
+                # 2 min(a, b) / (a + b) bounds what sizes a and b can reach.
+                if 2 * min(n, size) >= least * (n + size) and 2 * both >= least * (n + size):
+                    score = 2 * both / (n + size)
+                    if both and both * score + after[j + 1][0] > after[i][0] + 1e-9:
+                        after[i] = (both * score + after[j + 1][0], (i, j + 1, name, score))
+                # What is not shared so far stays so, even if the whole template follows.
+                open_ |= 2 * size >= least * (2 * size + n - both)
+            if not open_:
+                break
+    out, i = [], 0
+    while i < len(units):
+        found = after[i][1]
+        out += [found] if found else []
+        i = found[1] if found else i + 1
+    return out
 
 
-def scan_text(text: bytes, templates: list, vocabulary: set, least: float) -> list[tuple[str, float, int, int]]:
+def scan_text(text: bytes, templates: list, holders: dict, least: float) -> list[tuple[str, float, int, int]]:
     """(licence, similarity, start, end) of every notice, with byte positions, in order."""
     out, run = [], []
 
     def close():
-        """Match the whole run of units first, then each on its own."""
-        if len(run) > 1 and (hit := best_licence(bigrams(text[run[0][0] : run[-1][1]]), templates, least)):
-            out.append((*hit, run[0][0], run[-1][1]))
-        else:
-            for start, end, grams in run:
-                if hit := best_licence(grams, templates, least):
-                    out.append((*hit, start, end))
+        for i, j, name, score in best_stretches([words for _, _, words in run], templates, holders, least):
+            out.append((name, score, run[i][0], run[j - 1][1]))
         run.clear()
 
     for m in UNIT.finditer(text):
-        grams = bigrams(m[0])
-        if sum(g in vocabulary for g in grams) * 2 > len(grams):
-            run.append((m.start(), m.end(), grams))
-        elif run and grams:  # a lone word, such as a clause's number, ends no notice
+        words = WORD.findall(m[0].lower())
+        grams = list(zip(words, words[1:]))
+        if sum(g in holders for g in grams) * 2 > len(grams):
+            run.append((m.start(), m.end(), words))
+        elif run and grams:
             close()
+        elif run and words:  # a lone word, such as a clause's number, ends no notice
+            run.append((m.start(), m.end(), words))
     close()
     return out
 
@@ -156,7 +192,7 @@ def licence_notices(
     and null ones give no row.  Of equally similar templates the first listed wins.
     """
     known = compile_templates(templates)
-    vocabulary = {g for _, _, c in known for g in c}
+    holders = template_grams(known)
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches):
@@ -164,7 +200,7 @@ def licence_notices(
             ids, rows = batch.column(0), []
             for i, text in enumerate(batch.column(1)):
                 t = text.as_py()
-                rows += [(i, *hit, t[hit[2] : hit[3]].decode("utf-8", "replace").strip()) for hit in scan_text(t, known, vocabulary, min_dice)]
+                rows += [(i, *hit, t[hit[2] : hit[3]].decode("utf-8", "replace").strip()) for hit in scan_text(t, known, holders, min_dice)]
             at, names, scores, starts, ends, notices = zip(*rows) if rows else [()] * 6
             yield pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(at, pa.int32())), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64()), pa.array(notices, pa.string())],

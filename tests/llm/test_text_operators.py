@@ -63,6 +63,19 @@ def test_main_text_inside_marked_wrappers_and_after_icons():
     assert main_text.main_text(f"<body><div><h1>Title</h1>{body}</div>{comments}</body>") == f"Title\n{want}"
 
 
+def test_an_article_split_over_sibling_containers_stays_whole():
+    parts = [["One first part, short.", "And more.", "And more, again."], ["Part two, short."], ["Part three, with a sentence that goes on for so long that nobody could take it for a label."]]
+    divs = "".join("<div>" + "".join(f"<p>{t}</p>" for t in part) + "</div>" for part in parts)
+    page = f'<body><div class="menu"><p>Home, news</p></div>{divs}<div><a href="/">More, and more, to read</a></div></body>'
+    assert main_text.main_text(page) == "\n".join(t for part in parts for t in part)
+
+
+def test_deeply_nested_pages_take_time_in_proportion_to_their_length():
+    deep = 100_000
+    assert main_text.main_text("<div>" * deep + "text" + "</section>" * deep) == "text"
+    assert main_text.main_text("<div>some text, here " * deep).endswith("some text, here")
+
+
 def test_main_text_of_odd_pages(spark):
     assert main_text.main_text("plain text < 3") == "plain text < 3"
     assert main_text.main_text("<article><h1>Only</h1></article><p unfinished") == "Only"
@@ -79,9 +92,38 @@ def test_licence_notices(spark):
     assert rows[0]["notice"] == "Released under the MIT License."
 
 
+def test_notices_that_follow_each_other_are_each_reported():
+    known = licenses.compile_templates(licenses.TEMPLATES)
+    holders = licenses.template_grams(known)
+    mit, short = f"{licenses.MIT}\n{licenses.AS_IS}\n", "Released under the MIT License.\n"
+    cases = [(["MIT", "Apache-2.0"], mit + licenses.APACHE), (["MIT", "MIT"], mit * 2), (["MIT"] * 300, short * 300), (["Apache-2.0", "MIT", "ISC"], f"{licenses.APACHE}\n{short}{licenses.ISC}")]
+    for names, text in cases:
+        found = licenses.scan_text(f"A quiet garden.\n{text}".encode(), known, holders, licenses.MIN_DICE)
+        assert [f[0] for f in found] == names and all(a[3] <= b[2] for a, b in zip(found, found[1:]))
+
+
+def test_best_stretches_against_every_way_to_cut_a_run():
+    rng = random.Random(31)
+    word = lambda: rng.choice("abcdef")
+    for _ in range(40):
+        known = licenses.compile_templates([(str(i), " ".join(word() for _ in range(rng.randint(3, 9)))) for i in range(4)])
+        units = [" ".join(word() for _ in range(rng.randint(1, 5))).encode() for _ in range(6)]
+
+        def value(i, j):
+            own = licenses.Counter(licenses.bigrams(b" ".join(units[i:j])))
+            scores = [(licenses.dice(own, c), sum((own & c).values())) for _, _, c in known]
+            return max((s * shared for s, shared in scores if s >= 0.6), default=0)
+
+        def most(i):
+            return 0 if i == len(units) else max(most(i + 1), *(value(i, j) + most(j) for j in range(i + 1, len(units) + 1)))
+
+        found = licenses.best_stretches([u.split() for u in units], known, licenses.template_grams(known), 0.6)
+        assert sum(value(i, j) for i, j, _, _ in found) == pytest.approx(most(0))
+
+
 def test_standard_licence_texts_and_headers():
     known = licenses.compile_templates(licenses.TEMPLATES)
-    vocabulary = {g for _, _, c in known for g in c}
+    holders = licenses.template_grams(known)
     gnu = "This {0} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {1}General Public License as\npublished by the Free Software Foundation; either version {2} of the License, or\n(at your option) any later version.\n"
     clauses = licenses.BSD_3.replace(" 1. ", "\n\n1. ").replace(" 2. ", "\n2. ").replace(" 3. ", "\n3. ")
     cases = [
@@ -90,7 +132,7 @@ def test_standard_licence_texts_and_headers():
         ("BSD-2-Clause", licenses.BSD_2), ("ISC", f"{licenses.ISC}\n\n{licenses.ISC_REST}"), ("MPL-2.0", licenses.MPL), ("MIT", f"{licenses.MIT}\n\n{licenses.AS_IS}"),
     ]
     for name, text in cases:
-        found = licenses.scan_text(f"A quiet garden stood here.\n{text}\nAnother maple tree.".encode(), known, vocabulary, licenses.MIN_DICE)
+        found = licenses.scan_text(f"A quiet garden stood here.\n{text}\nAnother maple tree.".encode(), known, holders, licenses.MIN_DICE)
         assert [f[0] for f in found] == [name], (name, found)
 
 
