@@ -1,21 +1,21 @@
 """Near-duplicate vectors by NN-descent.
 
-1. Vectors that share a few signs of random projections start as each other's neighbours.
+1. Every vector starts with the nearest ones of a few small groups: one dealt at random,
+   and others that share signs of random projections.
 2. In each round every vector introduces its neighbours, and those that name it, to
    each other: a neighbour of a neighbour is likely a neighbour.
-3. A list filled by near copies has no room for links to other groups.  So each round also
-   draws new projections and joins all links among vectors with equal signs, whatever
-   their number.  Rounds follow until one joins nothing new.
-4. Links over the threshold join vectors into components, and each component is
-   compared with itself in tiles of bounded size to count the links.
-5. A sample of vectors compared with all others audits which share of the links stands
-   inside components; more rounds follow while it is too low, and an error if it stays so.
+3. Links over the threshold join vectors into components.  A list filled by such links is
+   saturated, and is enlarged by the nearest vectors of other components, the first of
+   them met at random, so that groups of near copies go on looking for links to each other.
+4. Once the lists settle, a sample of vectors compared with all others audits which share
+   of the links stands inside components.  While it is too low, all lists get twice as
+   long and more rounds follow; an error is raised if it stays so.
+5. Each component is compared with itself in tiles of bounded size to count the links.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +23,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.common import kept
-from quotemill.llm.components import components, edge_batch, spanning_stars
+from quotemill.llm.components import components
 
 MIN_COSINE = 0.93
 NEIGHBOURS = 10
-START_TABLES, START_ROWS = 3, 256
-LEAST_RECALL, MOST_ROUNDS = 0.98, 12
+START_TABLES, START_ROWS = 2, 128
+LEAST_RECALL, MOST_ROUNDS = 0.98, 16
+#: Lists have settled when a round brings their vectors nearer by less than this share.
+SETTLED = 0.002
 #: Vectors that the audit compares with all others: of those in a component, and of those still alone.
 AUDIT_JOINED, AUDIT_ALONE = 300, 1500
 TILE_ROWS = 1024
 log = logging.getLogger(__name__)
 
 
-def matrix(rows: pa.ListArray, kind=np.float64) -> np.ndarray:
+def matrix(rows: pa.ListArray) -> np.ndarray:
     """Vectors as a matrix with rows of length one."""
-    m = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1).astype(kind)
+    m = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
@@ -48,104 +50,118 @@ def _batch(columns: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
 EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("cosine", pa.float64())])
 
 
-def nearest_within(batches):
-    """The nearest others of every vector of a group, from rows (ids, vectors)."""
-    for batch in batches:
-        out = {"a": [], "b": [], "cosine": []}
-        for k in range(batch.num_rows):
-            ids = batch.column(0)[k].values.to_numpy()
-            if len(ids) < 2:
-                continue
-            m = matrix(batch.column(1)[k].values, np.float32)
-            for at in range(0, len(ids), TILE_ROWS):
-                near = m[at : at + TILE_ROWS] @ m.T
-                near[np.arange(len(near)), np.arange(at, at + len(near))] = -2
-                n = min(NEIGHBOURS, len(ids) - 1)
-                best = np.argpartition(-near, n - 1, axis=1)[:, :n]
-                out["a"].append(np.repeat(ids[at : at + TILE_ROWS], n))
-                out["b"].append(ids[best].ravel())
-                out["cosine"].append(np.take_along_axis(near, best, 1).ravel())
-        yield _batch(out, EDGES)
+def nearest_within(count: int, least: float):
+    """The nearest others of every vector of a group, from rows (ids, vectors, groups).
+
+    Where ``count`` others are not enough to get below ``least``, the nearest ones of other
+    components (``groups``) follow.
+    """
 
+    def run(batches):
+        for batch in batches:
+            out = {"a": [], "b": [], "cosine": []}
 
-def gathered(rows: DataFrame, *keys: str, seed: int) -> DataFrame:
-    """(ids, vectors) lists of at most about TILE_ROWS rows that are equal in ``keys``; fuller groups are cut up.
+            def take(near, rows, ids):
+                n = min(count, len(ids) - 1)
+                best = np.argpartition(-near, n - 1, axis=1)[:, :n]
+                cosine = np.take_along_axis(near, best, 1)
+                real = cosine > -2
+                out["a"].append(np.repeat(rows, n)[real.ravel()])
+                out["b"].append(ids[best][real])
+                out["cosine"].append(cosine[real])
+                return cosine.min(axis=1) >= least
+
+            for k in range(batch.num_rows):
+                ids, groups = (batch.column(c)[k].values.to_numpy() for c in (0, 2))
+                if len(ids) < 2:
+                    continue
+                m = matrix(batch.column(1)[k].values)
+                for at in range(0, len(ids), TILE_ROWS):
+                    rows = ids[at : at + TILE_ROWS]
+                    near = m[at : at + TILE_ROWS] @ m.T
+                    near[np.arange(len(near)), np.arange(at, at + len(near))] = -2
+                    full = take(near, rows, ids)
+                    if full.any():
+                        own = groups[at : at + TILE_ROWS][full]
+                        take(np.where(own[:, None] == groups, -2, near[full]), rows[full], ids)
+            yield _batch(out, EDGES)
+
+    return run
+
+
+def gathered(rows: DataFrame, *keys: str, seed: int, size: int = TILE_ROWS) -> DataFrame:
+    """(ids, vectors, groups) lists of at most about ``size`` rows that are equal in ``keys``; fuller groups are cut up.
 
     Each group and seed deals its rows anew, so that rows kept apart once meet elsewhere,
     and the parts of a large group of near copies are linked through the members they share.
     """
-    parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_ROWS).alias("parts"))
+    parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("parts"))
     split = rows.join(parts, list(keys)).withColumn("part", F.pmod(F.xxhash64("id", *keys, F.lit(seed)), F.col("parts")))
-    return split.groupBy(*keys, "part").agg(F.collect_list("id").alias("ids"), F.collect_list("vector").alias("vectors"))
-
-
-def sign_count(rows: int) -> int:
-    """Projections that split ``rows`` vectors into buckets of about START_ROWS."""
-    return max(0, int(np.log2(max(1, rows / START_ROWS))))
+    return split.groupBy(*keys, "part").agg(*(F.collect_list(c).alias(f"{c}s") for c in ("id", "vector", "group"))).select("ids", "vectors", "groups")
 
 
-def table_count(rows: int, least: float) -> int:
-    """Tables in which two vectors with cosine ``least`` share a bucket at least once with a chance of LEAST_RECALL."""
-    together = (1 - math.acos(least) / math.pi) ** sign_count(rows)
-    return START_TABLES if together > LEAST_RECALL else max(START_TABLES, math.ceil(math.log(1 - LEAST_RECALL) / math.log(1 - together)))
+def start_edges(vectors: DataFrame, size: int, least: float) -> DataFrame:
+    """First neighbours: the nearest ones among vectors with equal label and equal signs of random projections.
 
-
-def sign_buckets(vectors: DataFrame, rows: int, size: int, tables: int, seed: int) -> DataFrame:
-    """(ids, vectors) lists of vectors with equal label and equal signs of random projections, for each of ``tables`` draws."""
-    signs = sign_count(rows)
-    planes = np.random.default_rng(seed).standard_normal((tables * signs, size))
+    There are START_TABLES tables, each with as many projections as cut the label's
+    vectors into groups of about START_ROWS.
+    """
+    signs = F.greatest(F.lit(0), F.floor(F.log2(F.count("*") / START_ROWS))).cast("int")
+    labels = vectors.groupBy("label").agg(signs.alias("signs"))
+    planes = np.random.default_rng(5).standard_normal((START_TABLES * 32, size))
 
     def buckets(batches):
         for batch in batches:
-            m = matrix(batch.column(2))
-            bits = (m @ planes.T > 0).reshape(len(m), tables, signs)
-            codes = (bits * (1 << np.arange(signs))).sum(axis=2) * tables + np.arange(tables)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(m) + 1, dtype=np.int32) * tables), pa.array(codes.ravel().astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["id", "label", "vector", "codes"])
+            bits = (matrix(batch.column(2)) @ planes.T > 0).reshape(batch.num_rows, START_TABLES, 32)
+            used = np.arange(32) < batch.column(3).to_numpy()[:, None, None]
+            codes = (bits * used * (1 << np.arange(32))).sum(axis=2) * START_TABLES + np.arange(START_TABLES)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(codes) + 1, dtype=np.int32) * START_TABLES), pa.array(codes.ravel().astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], lists], ["id", "label", "vector", "codes"])
 
     kind = vectors.schema
-    coded = vectors.select("id", "label", "vector").mapInArrow(buckets, f"id long, label {kind['label'].dataType.simpleString()}, vector {kind['vector'].dataType.simpleString()}, codes array<long>")
-    return gathered(coded.select("id", "vector", "label", F.explode("codes").alias("code")), "label", "code", seed=seed).select("ids", "vectors")
-
-
-def start_edges(vectors: DataFrame, rows: int, size: int) -> DataFrame:
-    """First neighbours: the nearest ones within buckets."""
-    return sign_buckets(vectors, rows, size, START_TABLES, 5).mapInArrow(nearest_within, "a long, b long, cosine double")
-
-
-def bucket_links(vectors: DataFrame, rows: int, size: int, least: float, seed: int) -> DataFrame:
-    """Edges that connect whatever the links within newly drawn buckets connect."""
-
-    def join(batches):
-        for batch in batches:
-            a, b = [], []
-            for k in range(batch.num_rows):
-                ids, m = batch.column(0)[k].values.to_numpy(), matrix(batch.column(1)[k].values)
-                near = m @ m.T >= least
-                np.fill_diagonal(near, False)
-                nodes, roots = spanning_stars(near)
-                both = np.concatenate([ids, ids])
-                a.append(both[nodes])
-                b.append(both[roots])
-            yield edge_batch(a, b)
+    coded = vectors.join(labels, "label").select("id", "label", "vector", "signs").mapInArrow(
+        buckets, f"id long, label {kind['label'].dataType.simpleString()}, vector {kind['vector'].dataType.simpleString()}, codes array<long>"
+    )
+    rows = coded.select("id", "vector", F.col("id").alias("group"), "label", F.explode("codes").alias("code"))
+    return gathered(rows, "label", "code", seed=5, size=START_ROWS).mapInArrow(nearest_within(NEIGHBOURS, least), "a long, b long, cosine double")
 
-    return sign_buckets(vectors, rows, size, table_count(rows, least), seed).where(F.size("ids") > 1).mapInArrow(join, "a long, b long")
 
+def chance_edges(vectors: DataFrame, found: DataFrame | None, count: int, least: float, seed: int) -> DataFrame:
+    """The nearest ones, and the nearest of other components, within groups of about START_ROWS dealt at random."""
+    if found is None:
+        rows = vectors.select("label", "id", "vector", F.col("id").alias("group"))
+    else:
+        rows = vectors.join(found, F.col("id") == F.col("node"), "left").select("label", "id", "vector", F.coalesce("component", "id").alias("group"))
+    return gathered(rows, "label", seed=seed, size=START_ROWS).mapInArrow(nearest_within(count, least), "a long, b long, cosine double")
 
-def best_edges(edges: DataFrame) -> DataFrame:
-    """Each vector's list: its NEIGHBOURS nearest of all edges seen."""
-    packed = F.struct((-F.col("cosine")).alias("far"), "b", "cosine")
-    lists = edges.groupBy("a").agg(F.slice(F.array_sort(F.collect_set(packed)), 1, NEIGHBOURS).alias("best"))
-    return lists.select("a", F.explode("best").alias("n")).select("a", "n.b", "n.cosine")
 
+def best_edges(edges: DataFrame, found: DataFrame | None, count: int, least: float) -> DataFrame:
+    """Each vector's list, with the components of both ends: its ``count`` nearest of all edges seen.
 
-def introduce(edges: DataFrame, vectors: DataFrame, seed: int) -> DataFrame:
+    A list that these fill with links also gets the ``count`` nearest of other components.
+    """
+    once = edges.select("a", "b", "cosine").repartition("a").groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+    for end in ("a", "b"):
+        if found is None:
+            once = once.withColumn(f"{end}_group", F.col(end))
+        else:
+            names = found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+            once = once.join(names, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+    packed = F.struct((-F.col("cosine")).alias("far"), "b", "cosine", "b_group")
+    lists = once.groupBy("a", "a_group").agg(F.array_sort(F.collect_list(packed)).alias("all"))
+    elsewhere = F.slice(F.filter("all", lambda n: n["b_group"] != F.col("a_group")), 1, count)
+    full = F.coalesce(F.get("all", F.lit(count - 1))["cosine"] >= least, F.lit(False))
+    nearest = F.slice("all", 1, count)
+    return lists.select("a", "a_group", F.explode(F.when(full, F.array_union(nearest, elsewhere)).otherwise(nearest)).alias("n")).select("a", "a_group", "n.b", "n.b_group", "n.cosine")
+
+
+def introduce(edges: DataFrame, vectors: DataFrame, count: int, least: float, seed: int) -> DataFrame:
     """New edges between vectors that are neighbours of the same one, in either direction."""
-    named = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    own = edges.select("a", F.col("a").alias("b")).distinct()
-    around = named.unionByName(own).join(vectors.select(F.col("id").alias("b"), "vector"), "b")
-    groups = gathered(around.select(F.col("a").alias("host"), F.col("b").alias("id"), "vector"), "host", seed=seed)
-    return groups.select("ids", "vectors").mapInArrow(nearest_within, "a long, b long, cosine double")
+    named = edges.select(F.col("a").alias("host"), F.col("b").alias("id"), F.col("b_group").alias("group"))
+    naming = edges.select(F.col("b").alias("host"), F.col("a").alias("id"), F.col("a_group").alias("group"))
+    own = edges.select(F.col("a").alias("host"), F.col("a").alias("id"), F.col("a_group").alias("group"))
+    around = named.unionByName(naming).unionByName(own).distinct().join(vectors.select("id", "vector"), "id")
+    return gathered(around, "host", seed=seed).mapInArrow(nearest_within(count, least), "a long, b long, cosine double")
 
 
 def count_links(found: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
@@ -153,10 +169,10 @@ def count_links(found: DataFrame, vectors: DataFrame, least: float) -> DataFrame
     rows = vectors.join(found.select(F.col("node").alias("id"), "component"), "id")
     parts = rows.groupBy("component").agg(F.ceil(F.count("*") / TILE_ROWS).alias("parts"))
     tiles = kept(
-        rows.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).groupBy("component", "part")
+        rows.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).groupBy("component", "parts", "part")
         .agg(F.collect_list("id").alias("ids"), F.collect_list("vector").alias("vectors"), F.collect_list("copies").alias("copies"))
     )
-    other = tiles.select("component", F.col("ids").alias("ids2"), F.col("vectors").alias("vectors2"), F.col("copies").alias("copies2"))
+    other = tiles.select("component", F.col("part").alias("part2"), F.col("ids").alias("ids2"), F.col("vectors").alias("vectors2"), F.col("copies").alias("copies2"))
     schema = pa.schema([("id", pa.int64()), ("links", pa.int64())])
 
     def compare(batches):
@@ -169,7 +185,9 @@ def count_links(found: DataFrame, vectors: DataFrame, least: float) -> DataFrame
                 out["links"].append(near @ copies2)
             yield _batch(out, schema)
 
-    pairs = tiles.select("component", "ids", "vectors").join(other, "component").drop("component")
+    # Each pair of tiles has a key of its own, so that a large component is spread over many tasks.
+    wanted = tiles.select("component", "ids", "vectors", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part2"))
+    pairs = wanted.join(other, ["component", "part2"]).select("ids", "vectors", "ids2", "vectors2", "copies2")
     return pairs.mapInArrow(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
@@ -213,8 +231,8 @@ def vector_groups(table: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     """(id, n_links, component_id, kept) for every row.
 
     Two vectors link if their labels are equal and not null and their cosine is
-    ``least`` or more.  Vectors that are null, zero, of another length than most, or
-    hold null or non-finite components link with nothing.  ``component_id`` is the
+    ``least`` or more.  Vectors that are null, zero, or hold null or non-finite
+    components link with nothing, and those of another length than most only with equal ones.  ``component_id`` is the
     smallest id reachable over links, and the row with that id is ``kept``.  Raises
     RuntimeError if an audit finds that too many links are missing.
     """
@@ -227,24 +245,26 @@ def vector_groups(table: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     if sizes is None:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     vectors = classes.where(F.size("vector") == sizes["n"])
-    first = start_edges(vectors, sizes["count"], sizes["n"])
-    edges = kept(best_edges(first))
-    found, joined = None, 0
-    for round_ in range(MOST_ROUNDS):
-        edges = kept(best_edges(edges.unionByName(introduce(edges, vectors, round_))))
-        links = edges.where(F.col("cosine") >= least - 1e-6).select("a", "b").unionByName(bucket_links(vectors, sizes["count"], sizes["n"], least, 100 + round_))
-        found = components(links if found is None else links.unionByName(found.toDF("a", "b")))
-        before, joined = joined, found.where("node != component").count()
-        if joined != before:
-            continue
-        recall = audit(vectors, found, least, round_)
-        log.info("round %d: %d vectors joined to others, recall of links %.3f", round_ + 1, joined, recall)
-        if recall >= LEAST_RECALL:
-            break
-    else:
-        recall = audit(vectors, found, least, MOST_ROUNDS)
-        if recall < LEAST_RECALL:
-            raise RuntimeError(f"only {recall:.1%} of the links between vectors were found after {MOST_ROUNDS} rounds")
+    count, found, new, nearness = NEIGHBOURS, None, True, 0.0
+    edges = kept(best_edges(start_edges(vectors, sizes["n"], least).unionByName(chance_edges(vectors, None, count, least, -1)), None, count, least))
+    for round_ in range(MOST_ROUNDS + 1):
+        links = edges.where((F.col("cosine") >= least) & (F.col("a_group") != F.col("b_group"))).select("a", "b")
+        new_before, new = new, not links.isEmpty()
+        if new or found is None:
+            found = components(links if found is None else links.unionByName(found.toDF("a", "b")))
+        before, nearness = nearness, edges.agg(F.coalesce(F.sum(F.col("cosine") + 1), F.lit(0.0))).first()[0]
+        if not (new or new_before) and nearness <= before * (1 + SETTLED) or round_ == MOST_ROUNDS:
+            recall = audit(vectors, found, least, round_)
+            log.info("round %d: lists of %d, recall of links %.3f", round_, count, recall)
+            if recall >= LEAST_RECALL:
+                break
+            if round_ == MOST_ROUNDS:
+                raise RuntimeError(f"only {recall:.1%} of the links between vectors were found after {MOST_ROUNDS} rounds")
+            count *= 2
+        seen = edges.select("a", "b", "cosine").unionByName(introduce(edges, vectors, count, least, round_))
+        if new:
+            seen = seen.unionByName(chance_edges(vectors, found, count, least, round_))
+        edges = kept(best_edges(seen, found, count, least))
     links = count_links(found, vectors, least)
     named = classes.join(found, F.col("id") == F.col("node"), "left").drop("node").join(links, "id", "left").select(
         "label", "vector", F.coalesce("component", "id").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
