@@ -324,6 +324,29 @@ def test_history_reruns_across_dates_add_nothing(spark):
     ]
 
 
+def test_history_has_one_file_for_each_date_and_append(spark):
+    history = new_run_dir(spark, "test-history-files")
+    pages = pages_df(spark, [page(n, n % 2 * 24 * 60 + n, GOOD) for n in range(12)]).repartition(6)
+    assert publish.append_history(pages, WATCH, history) == 36
+    files = spark.read.parquet(history).select(F.input_file_name().alias("file"), "capture_date").distinct()
+    assert sorted(r.capture_date for r in files.collect()) == [dt.date(2025, 5, 5), dt.date(2025, 5, 6)]
+
+
+def test_a_full_date_is_cut_into_several_files(spark):
+    table = new_run_dir(spark, "test-dated-files")
+    rows = spark.range(200).select(F.col("id").alias("page_id"), F.lit(dt.date(2025, 5, 5)).alias("capture_date"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # rows as few as these would share a task again
+    try:
+        assert publish.append_by_date(rows, table, rows_per_file=50) == 200
+    finally:
+        spark.conf.set(merging, before)
+    stored = spark.read.parquet(table)
+    assert stored.select("page_id").distinct().count() == stored.count() == 200
+    assert stored.select(F.input_file_name()).distinct().count() > 1
+
+
 def _stored(spark, rows):
     from quotemill.sources.tables import STORED_SCHEMA
 
