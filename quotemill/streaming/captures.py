@@ -42,11 +42,18 @@ def silence_alerts(
     ``<output>/pages`` keeps a short row for every page.  Each batch adds to ``<output>/alerts`` what it
     changed: alerts raised, closed or corrected by late pages, and those that late pages made void
     (``void``).  A silence is measured by the newest page of any url, so it needs no page of its own.
+    Pages that earlier batches brought are not parsed again.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        frame = snap.package_pages(snap.parsed_pages(batch), watch)
+        known = versions(spark, f"{paths.output}/pages", batch_id)
+        again = None if known is None else known.select("page_id").join(batch.select("page_id"), "page_id", "left_semi").persist()
+        # Counted first, so that Spark knows the size and joins pages where they are read if it is small.
+        fresh = batch.join(again, "page_id", "left_anti") if again is not None and again.count() else batch
+        frame = snap.package_pages(snap.parsed_pages(fresh), watch)
         write_version(frame.select("url", "page_id", "fetched_at", snap.package_status().alias("status")), f"{paths.output}/pages", batch_id)
+        if again is not None:
+            again.unpersist()
         seen = versions(spark, f"{paths.output}/pages", batch_id + 1)
         if seen is None:
             return

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from quotemill.operators.silences import silences
 from quotemill.session import new_run_dir
 from quotemill.sources.captures import RESPONSE, SEPARATOR, read_captures, write_captures
+from quotemill.sources.tables import PAGES_SCHEMA
 from quotemill.streaming import captures, jobs
 
 T0 = dt.datetime(2025, 5, 5, 9, 0, 0, 123456)
@@ -49,3 +50,16 @@ def test_silences_open_closed_and_without_a_good_page(spark):
     ]
     got = sorted(tuple(r) for r in silences(spark.createDataFrame(rows, "url string, page_id long, fetched_at timestamp_ntz, status string")).collect())
     assert got == [("a", at(0), at(60), at(200), 2, 2, "http_error"), ("b", at(10), at(70), None, None, 1, "no_html")]
+
+
+def test_pages_that_arrive_again_are_not_parsed_again(spark, tmp_path):
+    paths = jobs.StreamPaths(str(tmp_path / "pages"), str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+    page = lambda n: (n, "https://a.test/q", T0 + dt.timedelta(minutes=50 * n), 200, "text/html", "<p>closed</p>")
+    for ids in ([1, 2], [2, 3], [1, 3]):
+        spark.createDataFrame([page(n) for n in ids], PAGES_SCHEMA).coalesce(1).write.mode("append").parquet(paths.source)
+        jobs.run_to_end(captures.silence_alerts(spark, paths, ["corn"]))
+    parsed = jobs.versions(spark, f"{paths.output}/pages").select("version", "page_id").collect()
+    assert sorted(map(tuple, parsed)) == [(0, 1), (0, 2), (1, 3)]
+    since = T0 + dt.timedelta(minutes=50)
+    alerts = captures.current_alerts(spark, paths.output).collect()
+    assert [tuple(r) for r in alerts] == [("https://a.test/q", since, since + dt.timedelta(minutes=60), None, None, 3, "no_table")]
